@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from movielake.operators import approx as ap
 from movielake.operators import model as m
 from movielake.operators import ratings as r
 from movielake.plans.common import tables
@@ -103,3 +104,29 @@ def tag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised user tags per movie."""
     (tags,) = tables(spark, source_dir, "tags")
     return r.tag_counts(tags)
+
+
+def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie rows and estimated distinct raters."""
+    (ratings,) = tables(spark, source_dir, "ratings")
+    return ap.approx_distinct_raters(ratings)
+
+
+def approx_rating_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per genre."""
+    ratings, films = tables(spark, source_dir, "ratings", "films")
+    return ap.approx_rating_quantiles(ratings, films)
+
+
+def approx_top_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated hundred most frequent document keywords."""
+    (docs,) = tables(spark, source_dir, "movie_docs")
+    return ap.approx_top_keywords(docs)
+
+
+def sample_ratings(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A seeded one-percent Bernoulli sample of rating rows."""
+    (ratings,) = tables(spark, source_dir, "ratings")
+    return ap.sample_ratings(ratings, fraction, seed)

@@ -87,7 +87,7 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, versions[-1]) if versions else None
 
 
-def write_new_version(df: DataFrame, root: str) -> str:
+def write_new_version(df: DataFrame, root: str, partition_by: str | None = None) -> str:
     """Write ``df`` as the next version of a versioned table and return its folder.
 
     The previous version stays readable until the new one is complete: readers pick the newest
@@ -100,7 +100,10 @@ def write_new_version(df: DataFrame, root: str) -> str:
         int(m.group(1)) for m in (_VERSION.match(n) for n in list_dir(spark, root)) if m
     ]
     path = version_path(root, (max(taken) if taken else 0) + 1)
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -29,6 +29,10 @@ SOURCE_TABLES = (
 )
 
 
+# A character that does not occur in text data; see ``read_csv``.
+NULL_MARKER = "\u0000"
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -51,9 +55,10 @@ def read_csv(
     """CSV with a header line, all values text unless a schema is given.
 
     Quoted fields may hold commas, doubled double quotes and line breaks; white space around
-    values is kept and an empty field reads as NULL.  ``multi_line`` lets quoted values span
-    lines; a file read that way is not split across tasks, so large raw files should be landed as
-    many files.
+    values is kept.  An unquoted empty field reads as NULL and a quoted empty field ``""`` as the
+    empty string, so text written by ``write_csv`` reads back equal.  ``multi_line`` lets quoted
+    values span lines; a file read that way is not split across tasks, so large raw inputs should
+    arrive as many files.
     """
     reader = (
         spark.read.option("header", True)
@@ -63,6 +68,9 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # Only unquoted empty fields are NULL: no text equals this marker, so a quoted ""
+        # stays an empty string instead of being read as the NULL marker.
+        .option("nullValue", NULL_MARKER)
     )
     if schema is not None:
         reader = reader.schema(schema)

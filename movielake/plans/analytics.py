@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.operators import approx as ap
+from movielake.operators import graph as gr
 from movielake.operators import model as m
 from movielake.operators import ratings as r
-from movielake.plans.common import tables
+from movielake.operators import recommend as rec
+from movielake.operators import similarity as sim
+from movielake.plans.common import output_dir, publish, tables
 
 
 def _movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,3 +133,27 @@ def sample_ratings(
     """A seeded one-percent Bernoulli sample of rating rows."""
     (ratings,) = tables(spark, source_dir, "ratings")
     return ap.sample_ratings(ratings, fraction, seed)
+
+
+def link_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected clusters of catalog movies and documents in the link graph."""
+    (links,) = tables(spark, source_dir, "film_links")
+    return gr.link_clusters(links)
+
+
+def item_similarity(spark: SparkSession, source_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
+    """Ten most similar movies per movie by cosine similarity over common raters."""
+    (ratings,) = tables(spark, source_dir, "ratings")
+    return sim.item_similarity(ratings, k, min_common)
+
+
+def als_recommendations(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Ten unrated catalog movies per user from an ALS model; the held-out and baseline errors
+    are written to ``<out>/metrics`` and the recommendations to ``<out>/recommendations``."""
+    ratings, films = tables(spark, source_dir, "ratings", "films")
+    out = output_dir(spark, "als", out_dir)
+    recs, metrics = rec.als_recommendations(ratings, films, seed=seed)
+    publish(metrics, f"{out}/metrics")
+    return publish(recs, f"{out}/recommendations")

@@ -14,30 +14,36 @@ from movielake.operators.fetchlog import filter_successful, with_day
 from movielake.operators.model import movie_genres
 from movielake.operators.ratings import document_keywords, rated
 
-# HyperLogLog++ relative standard deviation.  0.01 keeps a 5% bound at five standard
-# deviations; small counts fall in the sketch's exact (sparse) range.
-RATERS_RSD = 0.01
-# 2% bound at five standard deviations.
-DAILY_IDS_RSD = 0.004
+# HyperLogLog sketch sizes (log2 of the register count).  The relative standard error is about
+# 1.04 / sqrt(2^lg_k): 0.8% at 14, which keeps a 5% bound at six standard errors, and 0.4% at
+# 16 for a 2% bound.  Small counts are held exactly (the sketch's list mode), and the same input
+# always gives the same estimate.
+RATERS_LG_K = 14
+DAILY_IDS_LG_K = 16
 # KLL sketch size; normalized rank error is about 0.3% at this size, within a 1% bound.
 QUANTILE_K = 1000
 # Items tracked by the frequent-items sketch; its count error is about 3.5 / 10000 of the total.
 TOP_K_TRACKED = 10000
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int):
+    """Estimated distinct values of ``column`` from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
     """Per movie: exact rows and an estimate of distinct raters."""
     return ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("user_id", rsd).alias("n_users_approx"),
+        approx_distinct("user_id", lg_k).alias("n_users_approx"),
     )
 
 
-def approx_daily_unique_fetches(log: DataFrame, rsd: float = DAILY_IDS_RSD) -> DataFrame:
+def approx_daily_unique_fetches(log: DataFrame, lg_k: int = DAILY_IDS_LG_K) -> DataFrame:
     """Per UTC day: exact successful rows and an estimate of distinct ids fetched."""
     ok = with_day(filter_successful(log))
     return ok.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("tmdb_id", rsd).alias("ids_approx")
+        F.count(F.lit(1)).alias("n_rows"), approx_distinct("tmdb_id", lg_k).alias("ids_approx")
     )
 
 

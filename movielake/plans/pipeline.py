@@ -8,19 +8,23 @@ version until the new one is done, and a rerun on the same input writes the same
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import datetime as _dt
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from movielake.functions.columns import day_key
+from movielake.operators import fetchlog as fl
 from movielake.operators import model as m
 from movielake.operators import quality as q
 from movielake.operators import snapshot as sn
 from movielake.plans.common import CheckFailed, output_dir, tables
 from movielake.plans.quality import DEFAULT_MAX_MISMATCH_SHARE, EXPECTED_SCHEMA
+from movielake.plans.snapshot import refresh_store
 from movielake.schemas import RATING_TIME_COLUMNS
-from movielake.sources.sinks import write_csv, write_new_version
-from movielake.sources.tables import read_csv
+from movielake.sources.sinks import write_csv, write_id_list, write_new_version
+from movielake.sources.tables import path_exists, read_csv, read_table
 
 RESULT_TABLES = ("movies", "rating", "rating_time", "movie_for_search")
 
@@ -47,11 +51,24 @@ def full_build(
     and the title mapping within ``max_share``; any failure raises ``CheckFailed`` naming it.
     """
     wh = output_dir(spark, "warehouse", warehouse)
-    docs, changes, links, films, ratings = tables(
-        spark, source_dir, "movie_docs", "doc_changes", "film_links", "films", "ratings"
-    )
+    docs, changes = tables(spark, source_dir, "movie_docs", "doc_changes")
     snapshot = _publish_version(sn.upsert_latest(docs, changes), f"{wh}/snapshot")
+    return rebuild_and_check(spark, source_dir, snapshot, wh, expected, max_share)
+
+
+def rebuild_and_check(
+    spark: SparkSession,
+    source_dir: str,
+    snapshot: DataFrame,
+    warehouse: str,
+    expected: DataFrame | Iterable[tuple[int, str, str]] = (),
+    max_share: float = DEFAULT_MAX_MISMATCH_SHARE,
+) -> DataFrame:
+    """Rebuild the four result tables from ``snapshot`` and the catalog, write each as a new
+    version under ``warehouse``, run the checks and raise ``CheckFailed`` if any fails."""
+    links, films, ratings = tables(spark, source_dir, "film_links", "films", "ratings")
     snap_docs = snapshot.drop(sn.VERSION)
+    wh = warehouse
     built = {
         "movies": _publish_version(m.build_movies(links, snap_docs, films), f"{wh}/movies"),
         "rating": _publish_version(m.build_rating(ratings), f"{wh}/rating"),
@@ -82,6 +99,66 @@ def full_build(
     return spark.createDataFrame(rows, "table string, rows long")
 
 
+def daily_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    lake: str,
+    day: _dt.date | str,
+    fetch: Callable[[int], tuple[int, str | None]],
+    min_delay: float = 0.0,
+    partitions: int = 1,
+    expected: DataFrame | Iterable[tuple[int, str, str]] = (),
+    max_share: float = DEFAULT_MAX_MISMATCH_SHARE,
+    clock: Callable[[], _dt.datetime] | None = None,
+) -> DataFrame:
+    """The daily update: fetch what changed the day before, export, merge, rebuild, check.
+
+    1. The ids listed by the change feed on the previous day are written as an id list.
+    2. Each distinct id is fetched once with ``fetch(id) -> (status, body)`` and the responses
+       are appended to ``<lake>/fetch_log`` (the log starts as the source folder's log).
+    3. Successful bodies of the previous and the run day are exported as JSON lines to
+       ``<lake>/changes/day=YYYY-MM-DD/``, newest body per id and day, replacing those days.
+    4. The run day's documents are merged into the snapshot store ``<lake>/snapshot``.
+    5. The result tables are rebuilt under ``<lake>/warehouse`` and checked.
+
+    Running the same day twice gives the same snapshot: the merge is idempotent and the export
+    keeps one body per id and day.  ``clock`` gives the fetch time (UTC now by default).
+    """
+    day = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+    previous = day - _dt.timedelta(days=1)
+    pages = read_table(spark, source_dir, "change_feed").where(F.col("feed_day") == F.lit(previous))
+    ids = fl.changed_ids(pages).select("id").distinct()
+    write_id_list(ids, f"{lake}/ids/day={previous.isoformat()}")
+    log_path = f"{lake}/fetch_log"
+    if not path_exists(spark, log_path):
+        fl.append_response_log(read_table(spark, source_dir, "fetch_log"), log_path, reset=True)
+    fl.append_response_log(fl.fetch_details(ids, fetch, min_delay, partitions, clock), log_path)
+    log = spark.read.parquet(log_path)
+    window = fl.filter_day_range(log, previous, day + _dt.timedelta(days=1))
+    newest = fl.newest_response_per_day(window)
+    bodies = newest.select("day", "content", F.lit(200).alias("http_status"), "tmdb_id", "ts")
+    (
+        bodies.select("content", day_key("day").alias("day"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .text(f"{lake}/changes")
+    )
+    documents, _ = fl.parse_response_bodies(bodies.where(F.col("day") == F.lit(day)))
+    changes = documents.withColumn("day", F.lit(day))
+    snapshot = refresh_store(
+        spark, f"{lake}/snapshot", changes, read_table(spark, source_dir, "movie_docs")
+    )
+    return rebuild_and_check(spark, source_dir, snapshot, f"{lake}/warehouse", expected, max_share)
+
+
+def register_views(spark: SparkSession, **named: DataFrame) -> list[str]:
+    """Name DataFrames as session views so they can be queried with ``spark.sql``."""
+    for name, df in named.items():
+        df.createOrReplaceTempView(name)
+    return sorted(named)
+
+
 def land_raw_tables(
     spark: SparkSession, sources: Mapping[str, str], raw_dir: str
 ) -> DataFrame:

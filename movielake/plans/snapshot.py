@@ -30,9 +30,12 @@ def _days(changes: DataFrame, days: Iterable[_dt.date | str] | None) -> DataFram
 def upsert_snapshot(
     spark: SparkSession, source_dir: str, days: Iterable[_dt.date | str] | None = None
 ) -> DataFrame:
-    """Union merge of the changesets (all days, or the given days) into the snapshot."""
+    """Union merge of the changesets (all days, or the given days) into the snapshot.
+
+    The snapshot table holds no row twice, so only the change rows need deduplicating; the kept
+    snapshot rows are disjoint from them by id."""
     docs, changes = tables(spark, source_dir, "movie_docs", "doc_changes")
-    return sn.upsert_snapshot(docs, _days(changes, days))
+    return sn.upsert_snapshot(docs, _days(changes, days), dedupe_current=False)
 
 
 def upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Per changeset day: rows, rows without id, distinct ids, arrival, fields NULL in every row.
 SELECT day, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_id_rows,
-       count(DISTINCT id) AS distinct_ids, max(landed_at) AS landed_at,
+       count(DISTINCT id) AS distinct_ids, CAST(max(landed_at) AS TIMESTAMP) AS landed_at,
        list_sort(list_filter([
         CASE WHEN count(*) FILTER (WHERE id IS NOT NULL) > 0 AND count(title) FILTER (WHERE id IS NOT NULL) = 0 THEN 'title' END,
         CASE WHEN count(*) FILTER (WHERE id IS NOT NULL) > 0 AND count(original_language) FILTER (WHERE id IS NOT NULL) = 0 THEN 'original_language' END,

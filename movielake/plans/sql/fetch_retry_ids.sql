@@ -4,5 +4,5 @@ WITH r AS (
            row_number() OVER (PARTITION BY tmdb_id ORDER BY ts DESC, (http_status = 200) DESC, http_status) AS rn
     FROM fetch_log
 )
-SELECT tmdb_id, http_status AS last_status, ts AS last_ts
+SELECT tmdb_id, http_status AS last_status, CAST(ts AS TIMESTAMP) AS last_ts
 FROM r WHERE rn = 1 AND (http_status = 429 OR http_status >= 500)

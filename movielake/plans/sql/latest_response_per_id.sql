@@ -4,4 +4,4 @@ WITH r AS (
            row_number() OVER (PARTITION BY tmdb_id ORDER BY ts DESC, content DESC NULLS LAST) AS rn
     FROM fetch_log WHERE http_status = 200
 )
-SELECT tmdb_id, ts, content FROM r WHERE rn = 1
+SELECT tmdb_id, CAST(ts AS TIMESTAMP) AS ts, content FROM r WHERE rn = 1

@@ -6,4 +6,4 @@ WITH r AS (
            row_number() OVER (PARTITION BY day, tmdb_id ORDER BY ts DESC, content DESC NULLS LAST) AS rn
     FROM r
 )
-SELECT day, tmdb_id, ts, content, n_rows FROM w WHERE rn = 1
+SELECT day, tmdb_id, CAST(ts AS TIMESTAMP) AS ts, content, n_rows FROM w WHERE rn = 1

@@ -9,7 +9,7 @@ shuffles on (group, value) and so spreads a hot group across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from movielake.functions.columns import (
@@ -260,3 +260,26 @@ def title_matches(catalog_title, doc_title):
     ``' ('``; a NULL document title never matches."""
     prefix = F.concat(doc_title, F.lit(" ("))
     return F.coalesce(canonical_title(catalog_title).startswith(prefix), F.lit(False))
+
+
+def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Per movie and rating value: rows and their share of the movie's non-NULL ratings.
+
+    The histogram is aggregated per (movie, value) first, so the per-movie window that computes
+    shares sees at most one row per distinct value."""
+    counts = rated(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy("movie_id"))
+    return counts.select("movie_id", "rating", "n_rows", (F.col("n_rows") / total).alias("share"))
+
+
+def user_genre_profile(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Per user and catalog genre: ratings and mean rating, each rating counting once for every
+    genre of its movie.  Ratings are reduced per (user, movie) before meeting the genres."""
+    per_pair = rated(ratings).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    genres = movie_genres(films).select("movie_id", "genre")
+    joined = join_skew_safe(per_pair, genres, "movie_id", "inner")
+    return joined.groupBy("user_id", "genre").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )

@@ -157,3 +157,15 @@ def als_recommendations(
     recs, metrics = rec.als_recommendations(ratings, films, seed=seed)
     publish(metrics, f"{out}/metrics")
     return publish(recs, f"{out}/recommendations")
+
+
+def movie_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie rating distribution: rows and share per rating value."""
+    (ratings,) = tables(spark, source_dir, "ratings")
+    return r.movie_rating_histogram(ratings)
+
+
+def user_genre_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and genre: ratings and mean rating."""
+    ratings, films = tables(spark, source_dir, "ratings", "films")
+    return r.user_genre_profile(ratings, films)

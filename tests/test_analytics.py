@@ -24,6 +24,8 @@ CASES = [
     (a.latest_user_ratings, "latest_user_ratings.sql"),
     (a.review_stats, "review_stats.sql"),
     (a.tag_counts, "tag_counts.sql"),
+    (a.movie_rating_histogram, "movie_rating_histogram.sql"),
+    (a.user_genre_profile, "user_genre_profile.sql"),
 ]
 
 

@@ -134,20 +134,35 @@ def validate_ratings(ratings: DataFrame, films: DataFrame) -> tuple[DataFrame, D
         .when(F.col("known").isNull(), F.lit("unknown_movie"))
     )
     flagged = looked_up.select(*cols, "k", reason.alias("reason"))
-    bad = flagged.where(F.col("reason").isNotNull()).select(
-        *cols, "reason", F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))).alias("_n")
-    )
+    bad = _copies(flagged.where(F.col("reason").isNotNull()), cols + ["reason"], F.col("k"))
     good = flagged.where(F.col("reason").isNull())
-    repeats = good.where(F.col("k") > 1).select(
-        *cols,
-        F.lit("repeated_line").alias("reason"),
-        F.explode(F.sequence(F.lit(2), F.col("k").cast("int"))).alias("_n"),
+    repeats = _copies(
+        good.where(F.col("k") > 1).withColumn("reason", F.lit("repeated_line")), cols + ["reason"], F.col("k") - 1
     )
-    quarantine = bad.unionByName(repeats).drop("_n")
+    quarantine = bad.unionByName(repeats)
     clean = good.select(*cols)
     return quarantine, clean
 
 
+# Copies of one row emitted by a single task; larger counts are cut into chunks first.
+COPIES_PER_TASK = 1_000_000
+
+
+def _copies(rows: DataFrame, cols: list[str], count, per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """``count`` copies of every row.  A row needing more than ``per_task`` copies is first cut
+    into chunks, which are spread over tasks before they are expanded, so a line repeated a huge
+    number of times is not written out by one task."""
+    n = count.cast("long")
+    small = rows.where(n <= per_task).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_i"))
+    chunks = rows.where(n > per_task).select(
+        *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), ((n - 1) / per_task).cast("int"))).alias("_chunk")
+    )
+    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    size = F.least(F.lit(per_task).cast("long"), F.col("_n") - F.col("_chunk") * per_task).cast("int")
+    big = spread.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i"))
+    return small.unionByName(big).drop("_i")
+
+
 def validate_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split snapshot documents into ``(quarantine, passing)``.
 

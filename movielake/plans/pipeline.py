@@ -160,18 +160,20 @@ def register_views(spark: SparkSession, **named: DataFrame) -> list[str]:
 
 
 def land_raw_tables(
-    spark: SparkSession, sources: Mapping[str, str], raw_dir: str
+    spark: SparkSession, sources: Mapping[str, str], raw_dir: str, multi_line: bool = False
 ) -> DataFrame:
     """Land raw CSV files (header line, quoted fields, doubled quotes) in the raw zone unchanged.
 
     Every value stays text; nothing is trimmed, filtered or deduplicated.  Returns
-    ``(table, rows)`` counted on the landed copy.
+    ``(table, rows)`` counted on the landed copy.  Catalog files hold one record per line, so they
+    are read line by line and a large file is split across tasks; pass ``multi_line=True`` for
+    files whose quoted values span lines.
     """
     counts = []
     for name, path in sources.items():
         dest = f"{raw_dir.rstrip('/')}/{name}"
-        write_csv(read_csv(spark, path), dest)
-        counts.append((name, read_csv(spark, dest).count()))
+        write_csv(read_csv(spark, path, multi_line=multi_line), dest)
+        counts.append((name, read_csv(spark, dest, multi_line=multi_line).count()))
     return spark.createDataFrame(counts, "table string, rows long")
 
 
@@ -195,5 +197,5 @@ def publish_results_csv(
     counts = []
     for name, df in built.items():
         write_csv(df, f"{out}/{name}")
-        counts.append((name, read_csv(spark, f"{out}/{name}").count()))
+        counts.append((name, read_csv(spark, f"{out}/{name}", multi_line=True).count()))
     return spark.createDataFrame(counts, "table string, rows long")

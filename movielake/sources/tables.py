@@ -50,15 +50,16 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | T.StructType | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """CSV with a header line, all values text unless a schema is given.
 
     Quoted fields may hold commas, doubled double quotes and line breaks; white space around
     values is kept.  An unquoted empty field reads as NULL and a quoted empty field ``""`` as the
-    empty string, so text written by ``write_csv`` reads back equal.  ``multi_line`` lets quoted
-    values span lines; a file read that way is not split across tasks, so large raw inputs should
-    arrive as many files.
+    empty string, so text written by ``write_csv`` reads back equal.  Files are read line by
+    line, which lets Spark split one large file across many tasks; ``multi_line=True`` lets quoted
+    values span lines, but then each file is read by a single task, so use it only for text that
+    may hold line breaks (and write such tables as many files).
     """
     reader = (
         spark.read.option("header", True)

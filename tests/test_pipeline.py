@@ -54,7 +54,7 @@ def test_published_csv_round_trips(spark, folder, scratch):
     built = quality.result_tables(spark, src)
     for name, df in built.items():
         assert report[name] == df.count()
-        back = read_csv(spark, os.path.join(scratch, name))
+        back = read_csv(spark, os.path.join(scratch, name), multi_line=True)
         assert back.columns == df.columns
         as_text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 

@@ -101,3 +101,10 @@ def test_non_empty_fails_on_empty_table(spark):
     report = q.check_non_empty({"a": spark.range(3), "b": empty})
     with pytest.raises(CheckFailed):
         quality.raise_if_failed(report, "check_non_empty", "table")
+
+
+def test_copies_split_large_counts_into_chunks(spark):
+    rows = spark.createDataFrame([("a", 7), ("b", 1), ("c", 25)], "v string, k long")
+    out = q._copies(rows, ["v"], F.col("k"), per_task=4)
+    counts = {r.v: r.n for r in out.groupBy("v").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {"a": 7, "b": 1, "c": 25}

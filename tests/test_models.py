@@ -101,3 +101,19 @@ def test_als_recommendations_meet_acceptance(spark, scratch):
         assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
     again = analytics.als_recommendations(spark, src, out_dir=os.path.join(scratch, "again"))
     assert sorted(tuple(r)[:3] for r in again.collect()) == sorted(tuple(r)[:3] for r in rows)
+
+
+def test_als_both_recommendation_paths_agree(spark):
+    from movielake.operators import recommend as rec
+    from movielake.operators.ratings import latest_user_ratings
+
+    src = data_dir("odd")
+    ratings = spark.read.parquet(os.path.join(src, "ratings.parquet"))
+    films = spark.read.parquet(os.path.join(src, "films.parquet"))
+    latest = latest_user_ratings(ratings).select("user_id", "movie_id", "rating")
+    train, _ = rec.split_pairs(latest, 0.1, 7)
+    model, mean = rec.fit(train, 5, (0.1,), 5, 7)
+    a = sorted(tuple(r) for r in rec.recommend_unrated(model, mean, latest, films, 10).collect())
+    b = sorted(tuple(r) for r in rec.recommend_unrated(model, mean, latest, films, 10, max_broadcast_bytes=0).collect())
+    assert [x[:3] for x in a] == [x[:3] for x in b]
+    assert all(abs(x[3] - y[3]) < 1e-4 for x, y in zip(a, b))

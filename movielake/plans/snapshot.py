@@ -12,12 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from movielake.operators import snapshot as sn
 from movielake.plans.common import output_dir, tables
+from movielake.schemas import DOCUMENT
 from movielake.sources.sinks import latest_version_path, write_new_version
-from movielake.sources.tables import path_exists, read_table, table_path
+from movielake.sources.tables import path_exists, read_json_prefix, read_table, table_path
 
 
 def _days(changes: DataFrame, days: Iterable[_dt.date | str] | None) -> DataFrame:
@@ -111,3 +113,19 @@ def refresh_snapshot(
     if changes is not None and day is not None:
         changes = _days(changes, [day])
     return refresh_store(spark, store, changes, initial)
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    store: str,
+    changes_root: str,
+    day: _dt.date | str | None = None,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Refresh the snapshot store from changeset files ``<changes_root>/day=YYYY-MM-DD/`` (JSON
+    lines), one day or all days.  A missing or empty changeset counts as no changes; the rest is
+    ``refresh_store``: merge, keep, bootstrap, or ``FileNotFoundError`` when neither exists."""
+    prefix = "day=" if day is None else f"day={day if isinstance(day, str) else day.isoformat()}"
+    schema = T.StructType(DOCUMENT.fields + [T.StructField("day", T.DateType())])
+    changes = read_json_prefix(spark, changes_root, prefix, schema) if path_exists(spark, changes_root) else None
+    return refresh_store(spark, store, changes, initial)

@@ -96,3 +96,27 @@ def test_union_upsert_keeps_two_versions_and_drops_null_ids(spark):
 
     got = sn.upsert_snapshot(widen(snap), widen(chg))
     assert sorted((r.id, r.title) for r in got.collect()) == [(1, "a"), (2, "B"), (2, "C")]
+
+
+def test_refresh_from_changeset_files(spark, scratch):
+    import datetime as dt
+
+    src = data_dir("odd")
+    docs = spark.read.parquet(os.path.join(src, "movie_docs.parquet"))
+    changes = spark.read.parquet(os.path.join(src, "doc_changes.parquet"))
+    root = os.path.join(scratch, "update")
+    changes.drop("landed_at").write.partitionBy("day").json(root)
+    days = sorted(r.day for r in changes.select("day").distinct().collect())
+    store = os.path.join(scratch, "store")
+    for d in reversed(days):
+        snapshot.refresh_from_files(spark, store, root, d, initial=docs)
+    # a day without a changeset changes nothing and writes nothing
+    before = snapshot_versions(spark, store)
+    same = snapshot.refresh_from_files(spark, store, root, dt.date(2024, 3, 17), initial=docs)
+    assert snapshot_versions(spark, store) == before
+    assert_same_rows(same, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
+    # all days at once from the files into a fresh store
+    once = snapshot.refresh_from_files(spark, os.path.join(scratch, "once"), root, None, initial=docs)
+    assert_same_rows(once, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
+    with pytest.raises(FileNotFoundError):
+        snapshot.refresh_from_files(spark, os.path.join(scratch, "none"), os.path.join(scratch, "missing"))

@@ -1,13 +1,16 @@
 """Snapshot jobs: merging changesets into the document snapshot and auditing changes.
 
-The snapshot store is a versioned table: each refresh writes ``<store>/v=<n>/`` and readers take
-the newest complete version, so the previous snapshot stays readable until the new one is done
-and a merge never overwrites the files it is reading.
+The snapshot store is a folder of immutable versions: a refresh writes ``<store>/v=<n>/`` and
+readers only use versions whose write completed, so the previous snapshot stays readable until
+the new one is done and a merge never overwrites the files it is reading.  Most refreshes write
+only their changes (a delta); readers merge the newest full base with the deltas after it by the
+same latest-version rule, and every few refreshes a full base is written again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +21,8 @@ from pyspark.sql.utils import AnalysisException
 from movielake.operators import snapshot as sn
 from movielake.plans.common import output_dir, tables
 from movielake.schemas import DOCUMENT
-from movielake.sources.sinks import latest_version_path, write_new_version
-from movielake.sources.tables import path_exists, read_json_prefix, read_table, table_path
+from movielake.sources.sinks import is_complete, version_path
+from movielake.sources.tables import list_dir, path_exists, read_json_prefix, read_table, table_path
 
 
 def _days(changes: DataFrame, days: Iterable[_dt.date | str] | None) -> DataFrame:
@@ -58,22 +61,72 @@ def changeset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return sn.changeset_profile(changes)
 
 
+# Store layout: ``<store>/v=<n>/base/`` holds a whole snapshot, ``<store>/v=<n>/delta/`` the
+# changes of one refresh, each complete once Spark's ``_SUCCESS`` marker is written.
+BASE, DELTA = "base", "delta"
+# A refresh writes a new base instead of a delta once this many deltas follow the last base.
+COMPACT_EVERY = 8
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+def store_versions(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
+    """Complete versions of a snapshot store as ``(number, kind, path)``, oldest first."""
+    found = []
+    for name in list_dir(spark, store):
+        m = _VERSION.match(name)
+        if not m:
+            continue
+        for kind in (BASE, DELTA):
+            path = f"{store.rstrip('/')}/{name}/{kind}"
+            if is_complete(spark, path):
+                found.append((int(m.group(1)), kind, path))
+    return sorted(found)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The current snapshot: the newest base merged with the deltas written after it.
+
+    The merge is the latest-version rule, so a base plus its deltas equals the snapshot a full
+    rewrite would have produced.  ``None`` when the store holds no complete base."""
+    versions = store_versions(spark, store)
+    bases = [v for v in versions if v[1] == BASE]
+    if not bases:
+        return None
+    base_no, _, base_path = bases[-1]
+    deltas = [path for no, kind, path in versions if kind == DELTA and no > base_no]
+    base = spark.read.parquet(base_path)
+    if not deltas:
+        return base
+    candidates = base.unionByName(spark.read.parquet(*deltas))
+    return sn.pick_latest(candidates).select(*DOCUMENT.fieldNames(), sn.VERSION)
+
+
+def _next_version_path(spark: SparkSession, store: str, kind: str) -> str:
+    taken = [int(m.group(1)) for m in (_VERSION.match(n) for n in list_dir(spark, store)) if m]
+    return f"{version_path(store, (max(taken) if taken else 0) + 1)}/{kind}"
+
+
 def refresh_store(
     spark: SparkSession,
     store: str,
     changes: DataFrame | None,
     initial: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Apply ``changes`` to the newest snapshot version in ``store`` and return the snapshot.
+    """Apply ``changes`` to the snapshot store and return the current snapshot.
 
-    The current snapshot is the newest complete version in ``store``, else ``initial``.
-    - snapshot and changes: merge with ``upsert_latest``, write a new version;
-    - changes only: the changes reduced by the same rule become the first version;
+    The current snapshot is read from ``store`` (newest base and later deltas), else ``initial``.
+    - snapshot and changes: the changes, reduced to one row per id, are written as a new delta
+      version -- work in proportion to the changes, not the snapshot; every ``compact_every``-th
+      refresh writes the merged snapshot as a new base instead;
+    - changes only: the changes reduced by the same rule become the first base;
     - snapshot only (or no change rows): the snapshot is returned unchanged, nothing written;
     - neither: ``FileNotFoundError``.
+    Versions are never modified once complete, so readers always see a complete snapshot.
     """
-    latest = latest_version_path(spark, store)
-    current = spark.read.parquet(latest) if latest else initial
+    versions = store_versions(spark, store)
+    stored = read_store(spark, store) if versions else None
+    current = stored if stored is not None else initial
     has_changes = changes is not None and changes.where(F.col("id").isNotNull()).limit(1).count() > 0
     if current is None and not has_changes:
         raise FileNotFoundError(f"no snapshot in {store} and no changes to apply")
@@ -81,8 +134,15 @@ def refresh_store(
         if sn.VERSION in current.columns:
             return current
         return sn.versioned(current, None)
-    merged = sn.upsert_latest(current, changes)
-    return spark.read.parquet(write_new_version(merged, store))
+    last_base = max((no for no, kind, _ in versions if kind == BASE), default=None)
+    deltas_since = sum(1 for no, kind, _ in versions if kind == DELTA and last_base is not None and no > last_base)
+    if stored is None or deltas_since + 1 >= compact_every:
+        merged = sn.upsert_latest(current, changes)
+        merged.write.mode("errorifexists").parquet(_next_version_path(spark, store, BASE))
+    else:
+        delta = sn.pick_latest(sn.versioned(changes, F.col("day"))).select(*DOCUMENT.fieldNames(), sn.VERSION)
+        delta.write.mode("errorifexists").parquet(_next_version_path(spark, store, DELTA))
+    return read_store(spark, store)
 
 
 def _optional_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from movielake.operators.snapshot import VERSION, versioned
-from movielake.plans.snapshot import refresh_store
+from movielake.plans.snapshot import read_store, refresh_store
 from movielake.schemas import DOCUMENT
-from movielake.sources.sinks import latest_version_path
 
 # Changesets are applied whatever their age: a late file is still a valid change.
 MAX_FILE_AGE = "36500d"
@@ -77,10 +76,10 @@ def stream_upsert(
 
 
 def current_snapshot(spark: SparkSession, store: str, initial: DataFrame | None = None) -> DataFrame:
-    """The newest complete snapshot version, or ``initial`` (all versions older than any change)."""
-    latest = latest_version_path(spark, store)
-    if latest:
-        return spark.read.parquet(latest)
+    """The snapshot in ``store``, or ``initial`` (all versions older than any change)."""
+    stored = read_store(spark, store)
+    if stored is not None:
+        return stored
     if initial is None:
         raise FileNotFoundError(f"no snapshot in {store}")
     return versioned(initial, None).select(*DOCUMENT.fieldNames(), VERSION)

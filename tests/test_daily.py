@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from movielake.operators import fetchlog as fl
 from movielake.plans import pipeline
-from movielake.sources.sinks import snapshot_versions
+from movielake.plans.snapshot import read_store, store_versions
 from tests.conftest import data_dir
 
 
@@ -40,11 +40,12 @@ def test_daily_refresh_twice_gives_same_snapshot(spark, scratch):
 
     first = pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, clock=clock, max_share=1.0)
     assert {r.table for r in first.collect()} == {"snapshot", "movies", "rating", "rating_time", "movie_for_search"}
-    v1 = spark.read.parquet(os.path.join(scratch, "snapshot", "v=00000001"))
+    v1 = read_store(spark, os.path.join(scratch, "snapshot"))
+    v1_rows = sorted(map(tuple, v1.collect()))
     pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, clock=clock, max_share=1.0)
-    versions = snapshot_versions(spark, os.path.join(scratch, "snapshot"))
-    latest = spark.read.parquet(os.path.join(scratch, "snapshot", f"v={versions[-1]:08d}"))
-    assert sorted(map(tuple, v1.collect())) == sorted(map(tuple, latest.collect()))
+    assert len(store_versions(spark, os.path.join(scratch, "snapshot"))) == 2
+    latest = read_store(spark, os.path.join(scratch, "snapshot"))
+    assert v1_rows == sorted(map(tuple, latest.collect()))
     fetched = {
         r.id
         for r in fl.changed_ids(spark.read.parquet(os.path.join(src, "change_feed.parquet")))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from movielake.operators import snapshot as sn
 from movielake.plans import snapshot
-from movielake.sources.sinks import snapshot_versions
 from tests.compare import assert_same_rows, spark_rows, sql_text
 from tests.conftest import data_dir, duck
 
@@ -34,7 +33,7 @@ def test_refresh_matches_latest_upsert(spark, scratch):
     src = data_dir("odd")
     got = snapshot.refresh_snapshot(spark, src, store=scratch)
     assert_same_rows(got, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
-    assert snapshot_versions(spark, scratch) == [1]
+    assert [v[0] for v in snapshot.store_versions(spark, scratch)] == [1]
 
 
 def test_days_one_at_a_time_in_any_order_equal_all_at_once(spark, scratch):
@@ -71,12 +70,12 @@ def test_refresh_branches(spark, scratch):
     keep_root = os.path.join(scratch, "keep")
     kept = snapshot.refresh_store(spark, keep_root, changes.limit(0), initial=docs)
     assert sorted((r.id, r.title) for r in kept.collect()) == [(1, "a"), (2, "b")]
-    assert snapshot_versions(spark, keep_root) == []
+    assert [v[0] for v in snapshot.store_versions(spark, keep_root)] == []
     # changes only: bootstrap
     boot_root = os.path.join(scratch, "boot")
     boot = snapshot.refresh_store(spark, boot_root, changes, initial=None)
     assert [(r.id, r.title) for r in boot.collect()] == [(2, "B")]
-    assert snapshot_versions(spark, boot_root) == [1]
+    assert [v[0] for v in snapshot.store_versions(spark, boot_root)] == [1]
     # both: merge
     merge_root = os.path.join(scratch, "merge")
     merged = snapshot.refresh_store(spark, merge_root, changes, initial=docs)
@@ -111,12 +110,29 @@ def test_refresh_from_changeset_files(spark, scratch):
     for d in reversed(days):
         snapshot.refresh_from_files(spark, store, root, d, initial=docs)
     # a day without a changeset changes nothing and writes nothing
-    before = snapshot_versions(spark, store)
+    before = [v[0] for v in snapshot.store_versions(spark, store)]
     same = snapshot.refresh_from_files(spark, store, root, dt.date(2024, 3, 17), initial=docs)
-    assert snapshot_versions(spark, store) == before
+    assert [v[0] for v in snapshot.store_versions(spark, store)] == before
     assert_same_rows(same, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
     # all days at once from the files into a fresh store
     once = snapshot.refresh_from_files(spark, os.path.join(scratch, "once"), root, None, initial=docs)
     assert_same_rows(once, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
     with pytest.raises(FileNotFoundError):
         snapshot.refresh_from_files(spark, os.path.join(scratch, "none"), os.path.join(scratch, "missing"))
+
+
+def test_store_writes_deltas_and_compacts(spark, scratch):
+    src = data_dir("odd")
+    docs = spark.read.parquet(os.path.join(src, "movie_docs.parquet"))
+    changes = spark.read.parquet(os.path.join(src, "doc_changes.parquet"))
+    days = sorted(r.day for r in changes.select("day").distinct().collect())
+    store = os.path.join(scratch, "store")
+    for d in days:
+        got = snapshot.refresh_store(spark, store, changes.where(F.col("day") == d), initial=docs, compact_every=3)
+    kinds = [k for _, k, _ in snapshot.store_versions(spark, store)]
+    assert kinds[0] == "base" and "delta" in kinds and kinds.count("base") > 1
+    for no, kind, path in snapshot.store_versions(spark, store):
+        if kind == "delta":
+            day_rows = changes.where(F.col("id").isNotNull()).select("day", "id").distinct()
+            assert spark.read.parquet(path).count() <= day_rows.count()
+    assert_same_rows(got, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))

@@ -117,3 +117,15 @@ def test_als_both_recommendation_paths_agree(spark):
     b = sorted(tuple(r) for r in rec.recommend_unrated(model, mean, latest, films, 10, max_broadcast_bytes=0).collect())
     assert [x[:3] for x in a] == [x[:3] for x in b]
     assert all(abs(x[3] - y[3]) < 1e-4 for x, y in zip(a, b))
+
+
+def test_item_similarity_dense_and_sparse_paths_agree(spark, monkeypatch):
+    src = data_dir("odd")
+    ratings = spark.read.parquet(os.path.join(src, "ratings.parquet"))
+    monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 0)
+    dense = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=2).collect())
+    monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 10**9)
+    monkeypatch.setattr(similarity, "PAIRS_PER_CHUNK", 1000)
+    sparse = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=2).collect())
+    assert [x[:4] for x in dense] == [x[:4] for x in sparse]
+    assert all(abs(x[4] - y[4]) < 1e-9 for x, y in zip(dense, sparse))

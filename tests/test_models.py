@@ -123,6 +123,7 @@ def test_item_similarity_dense_and_sparse_paths_agree(spark, monkeypatch):
     src = data_dir("odd")
     ratings = spark.read.parquet(os.path.join(src, "ratings.parquet"))
     monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 0)
+    monkeypatch.setattr(similarity, "DENSE_FLOPS", 1.0)
     dense = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=2).collect())
     monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 10**9)
     monkeypatch.setattr(similarity, "PAIRS_PER_CHUNK", 1000)

@@ -9,6 +9,7 @@ A job never writes to a machine-local temporary folder on its own.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none: on a cluster the folder must be a
-    shared file system path (HDFS, S3, ...), so it cannot be guessed here.
+    On a cluster the folder must be a shared file system path (HDFS, S3, ...) and cannot be
+    guessed, so ``RuntimeError`` is raised when the session names none.  A local-mode session
+    (one machine) without the setting gets a fresh local folder instead.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -27,6 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="movielake-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"
     )

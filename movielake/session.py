@@ -3,7 +3,8 @@
 Jobs that must write a table (a new snapshot version, a published result, a streaming sink)
 write it under a folder every executor can reach.  That folder comes from the session's
 ``spark.checkpoint.dir`` setting, the same shared folder Spark uses for reliable checkpoints.
-A job never writes to a machine-local temporary folder on its own.
+On a cluster a job never falls back to a machine-local folder; only a local-mode session
+without the setting gets a local one.
 """
 
 from __future__ import annotations

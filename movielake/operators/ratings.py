@@ -283,3 +283,12 @@ def user_genre_profile(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return joined.groupBy("user_id", "genre").agg(
         F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
     )
+
+
+def keyword_postings(docs: DataFrame) -> DataFrame:
+    """Inverted index of the documents: one row per normalised keyword and document id with the
+    number of keyword elements giving it.  Rows, not per-keyword lists, so a keyword carried by a
+    large share of documents never becomes one huge value."""
+    return document_keywords(docs).groupBy("keyword", F.col("id").alias("tmdb_id")).agg(
+        F.count(F.lit(1)).alias("n_entries")
+    )

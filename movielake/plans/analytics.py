@@ -169,3 +169,9 @@ def user_genre_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and genre: ratings and mean rating."""
     ratings, films = tables(spark, source_dir, "ratings", "films")
     return r.user_genre_profile(ratings, films)
+
+
+def keyword_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyword-to-document postings of the document snapshot."""
+    (docs,) = tables(spark, source_dir, "movie_docs")
+    return r.keyword_postings(docs)

@@ -26,6 +26,7 @@ CASES = [
     (a.tag_counts, "tag_counts.sql"),
     (a.movie_rating_histogram, "movie_rating_histogram.sql"),
     (a.user_genre_profile, "user_genre_profile.sql"),
+    (a.keyword_postings, "keyword_postings.sql"),
 ]
 
 

@@ -20,6 +20,8 @@ from movielake.functions.columns import utc_date_of_ts
 from movielake.schemas import DOCUMENT, RESPONSE_LOG
 
 RETRYABLE = (429,)
+# Seconds between calls to the metadata API (it allows 40 requests per 10 seconds).
+DEFAULT_MIN_DELAY = 0.35
 INTEGER_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -197,7 +199,7 @@ def parse_response_bodies(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fetch_details(
     ids: DataFrame,
     fetch: Callable[[int], tuple[int, str | None]],
-    min_delay: float = 0.0,
+    min_delay: float = DEFAULT_MIN_DELAY,
     partitions: int = 1,
     clock: Callable[[], _dt.datetime] | None = None,
 ) -> DataFrame:

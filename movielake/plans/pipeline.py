@@ -105,7 +105,7 @@ def daily_refresh(
     lake: str,
     day: _dt.date | str,
     fetch: Callable[[int], tuple[int, str | None]],
-    min_delay: float = 0.0,
+    min_delay: float = fl.DEFAULT_MIN_DELAY,
     partitions: int = 1,
     expected: DataFrame | Iterable[tuple[int, str, str]] = (),
     max_share: float = DEFAULT_MAX_MISMATCH_SHARE,

@@ -25,7 +25,7 @@ def fake_lookup(tmdb_id: int):
 
 def test_fetch_details_calls_each_distinct_id_once(spark):
     ids = spark.createDataFrame([(5,), (5,), (6,), (14,)], "id long")
-    rows = {r.tmdb_id: r for r in fl.fetch_details(ids, fake_lookup).collect()}
+    rows = {r.tmdb_id: r for r in fl.fetch_details(ids, fake_lookup, min_delay=0).collect()}
     assert sorted(rows) == [5, 6, 14]
     assert rows[14].http_status == 404 and rows[14].content is None
     assert rows[5].http_status == 200 and json.loads(rows[5].content)["id"] == 5
@@ -38,11 +38,11 @@ def test_daily_refresh_twice_gives_same_snapshot(spark, scratch):
     def clock():
         return dt.datetime(2024, 3, 12, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
-    first = pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, clock=clock, max_share=1.0)
+    first = pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, min_delay=0, clock=clock, max_share=1.0)
     assert {r.table for r in first.collect()} == {"snapshot", "movies", "rating", "rating_time", "movie_for_search"}
     v1 = read_store(spark, os.path.join(scratch, "snapshot"))
     v1_rows = sorted(map(tuple, v1.collect()))
-    pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, clock=clock, max_share=1.0)
+    pipeline.daily_refresh(spark, src, scratch, day, fake_lookup, min_delay=0, clock=clock, max_share=1.0)
     assert len(store_versions(spark, os.path.join(scratch, "snapshot"))) == 2
     latest = read_store(spark, os.path.join(scratch, "snapshot"))
     assert v1_rows == sorted(map(tuple, latest.collect()))

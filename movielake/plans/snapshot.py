@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from movielake.operators import snapshot as sn
+from movielake.operators.relational import join_skew_safe
 from movielake.plans.common import output_dir, tables
 from movielake.schemas import DOCUMENT
 from movielake.sources.sinks import is_complete, version_path
@@ -87,7 +88,10 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """The current snapshot: the newest base merged with the deltas written after it.
 
     The merge is the latest-version rule, so a base plus its deltas equals the snapshot a full
-    rewrite would have produced.  ``None`` when the store holds no complete base."""
+    rewrite would have produced.  A base holds one row per id, so only ids named by a delta are
+    merged; the other base rows pass through an anti-join on the delta ids (broadcast when their
+    count fits), without a shuffle of the whole base.  ``None`` when the store holds no complete
+    base."""
     versions = store_versions(spark, store)
     bases = [v for v in versions if v[1] == BASE]
     if not bases:
@@ -97,8 +101,12 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     base = spark.read.parquet(base_path)
     if not deltas:
         return base
-    candidates = base.unionByName(spark.read.parquet(*deltas))
-    return sn.pick_latest(candidates).select(*DOCUMENT.fieldNames(), sn.VERSION)
+    delta = spark.read.parquet(*deltas)
+    ids = delta.select("id").distinct()
+    untouched = join_skew_safe(base, ids, "id", "left_anti")
+    touched = join_skew_safe(base, ids, "id", "left_semi")
+    merged = sn.pick_latest(touched.unionByName(delta)).select(*DOCUMENT.fieldNames(), sn.VERSION)
+    return untouched.unionByName(merged)
 
 
 def _next_version_path(spark: SparkSession, store: str, kind: str) -> str:

@@ -66,8 +66,8 @@ def test_expected_titles_pass_and_fail(spark):
         quality.check_expected_titles(spark, src, [(-5, "Nothing (2000)", "Nothing")])
 
 
-def test_reference_golden_titles(spark):
-    # The two catalog titles the original mapping check pinned, with an invented document each.
+def test_titles_with_alternative_title_and_long_title(spark):
+    # Catalog titles with an alternative title and a long title; the documents are made up.
     films = spark.createDataFrame(
         [
             (8012, "Kikujiro (Kikujirô no natsu) (1999)", "Comedy|Drama"),

@@ -141,20 +141,27 @@ def link_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.link_clusters(links)
 
 
-def item_similarity(spark: SparkSession, source_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
-    """Ten most similar movies per movie by cosine similarity over common raters."""
+def item_similarity(
+    spark: SparkSession, source_dir: str, k: int = 10, min_common: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Ten most similar movies per movie by cosine similarity over common raters.  The current
+    ratings are written once to ``<out>/latest`` and read back for the two passes over them."""
     (ratings,) = tables(spark, source_dir, "ratings")
-    return sim.item_similarity(ratings, k, min_common)
+    out = output_dir(spark, "item_similarity", out_dir)
+    latest = publish(r.latest_user_ratings(ratings), f"{out}/latest")
+    return sim.item_similarity(ratings, k, min_common, latest=latest)
 
 
 def als_recommendations(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Ten unrated catalog movies per user from an ALS model; the held-out and baseline errors
-    are written to ``<out>/metrics`` and the recommendations to ``<out>/recommendations``."""
+    are written to ``<out>/metrics`` and the recommendations to ``<out>/recommendations``.  The
+    current ratings are written once to ``<out>/latest`` and read back by every step."""
     ratings, films = tables(spark, source_dir, "ratings", "films")
     out = output_dir(spark, "als", out_dir)
-    recs, metrics = rec.als_recommendations(ratings, films, seed=seed)
+    latest = publish(r.latest_user_ratings(ratings), f"{out}/latest")
+    recs, metrics = rec.als_recommendations(ratings, films, seed=seed, latest=latest)
     publish(metrics, f"{out}/metrics")
     return publish(recs, f"{out}/recommendations")
 

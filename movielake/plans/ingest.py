@@ -73,7 +73,7 @@ def changed_ids(spark: SparkSession, source_dir: str, out_dir: str | None = None
     out = output_dir(spark, "changed_ids", out_dir)
     result = publish(fl.changed_ids(pages), f"{out}/table")
     lists = result.select(F.col("id").cast("string").alias("value"), day_key("feed_day").alias("feed_day"))
-    lists.write.mode("overwrite").partitionBy("feed_day").text(f"{out}/lists")
+    lists.hint("rebalance", "feed_day").write.mode("overwrite").partitionBy("feed_day").text(f"{out}/lists")
     return result
 
 
@@ -119,7 +119,8 @@ def export_daily_json(
     the window ``[start, end)`` (default: first to last successful day, both included).
 
     Only the days of the window are replaced (dynamic partition overwrite); a window day without
-    bodies still gets an empty folder.  Returns the exported rows ``(day, tmdb_id, content)``.
+    bodies still gets an empty folder.  Rows are rebalanced on the day first, so each day is
+    written as few files.  Returns the exported rows ``(day, tmdb_id, content)``.
     """
     (log,) = tables(spark, source_dir, "fetch_log")
     if start is None or end is None:
@@ -134,6 +135,7 @@ def export_daily_json(
     root = output_dir(spark, "daily_json", out_dir)
     (
         rows.select("content", day_key("day").alias("day"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

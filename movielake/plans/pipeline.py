@@ -139,6 +139,7 @@ def daily_refresh(
     bodies = newest.select("day", "content", F.lit(200).alias("http_status"), "tmdb_id", "ts")
     (
         bodies.select("content", day_key("day").alias("day"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from movielake.session import new_run_dir
 from movielake.sources.sinks import write_parquet, write_partitioned
 from movielake.sources.tables import read_table
 
+T = TypeVar("T")
+
 
 def tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     """The named tables of a source folder, in the order asked."""
@@ -32,5 +38,15 @@ def publish(
     return spark.read.parquet(path)
 
 
+def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark jobs from a small thread pool so the scheduler can overlap their
+    stages; results keep the keys of ``tasks``.  The first failure is raised."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 class CheckFailed(AssertionError):
     """A data-quality check found rows that break its rule."""

@@ -19,7 +19,7 @@ from movielake.operators import fetchlog as fl
 from movielake.operators import model as m
 from movielake.operators import quality as q
 from movielake.operators import snapshot as sn
-from movielake.plans.common import CheckFailed, output_dir, tables
+from movielake.plans.common import CheckFailed, output_dir, run_concurrently, tables
 from movielake.plans.quality import DEFAULT_MAX_MISMATCH_SHARE, EXPECTED_SCHEMA
 from movielake.plans.snapshot import refresh_store
 from movielake.schemas import RATING_TIME_COLUMNS
@@ -69,14 +69,16 @@ def rebuild_and_check(
     links, films, ratings = tables(spark, source_dir, "film_links", "films", "ratings")
     snap_docs = snapshot.drop(sn.VERSION)
     wh = warehouse
-    built = {
-        "movies": _publish_version(m.build_movies(links, snap_docs, films), f"{wh}/movies"),
-        "rating": _publish_version(m.build_rating(ratings), f"{wh}/rating"),
-        "rating_time": _publish_version(
-            m.build_rating_time(ratings), f"{wh}/rating_time", partition_by="year"
-        ).select(*RATING_TIME_COLUMNS),
-        "movie_for_search": _publish_version(m.build_search(snap_docs), f"{wh}/movie_for_search"),
-    }
+    built = run_concurrently(
+        {
+            "movies": lambda: _publish_version(m.build_movies(links, snap_docs, films), f"{wh}/movies"),
+            "rating": lambda: _publish_version(m.build_rating(ratings), f"{wh}/rating"),
+            "rating_time": lambda: _publish_version(
+                m.build_rating_time(ratings), f"{wh}/rating_time", partition_by="year"
+            ).select(*RATING_TIME_COLUMNS),
+            "movie_for_search": lambda: _publish_version(m.build_search(snap_docs), f"{wh}/movie_for_search"),
+        }
+    )
     counts = {r["table"]: r["rows"] for r in q.check_non_empty(built).collect()}
     failures = [f"check_non_empty ({t} is empty)" for t in RESULT_TABLES if counts[t] == 0]
     if not isinstance(expected, DataFrame):
@@ -170,12 +172,14 @@ def land_raw_tables(
     are read line by line and a large file is split across tasks; pass ``multi_line=True`` for
     files whose quoted values span lines.
     """
-    counts = []
-    for name, path in sources.items():
+
+    def land(name: str, path: str) -> int:
         dest = f"{raw_dir.rstrip('/')}/{name}"
         write_csv(read_csv(spark, path, multi_line=multi_line), dest)
-        counts.append((name, read_csv(spark, dest, multi_line=multi_line).count()))
-    return spark.createDataFrame(counts, "table string, rows long")
+        return read_csv(spark, dest, multi_line=multi_line).count()
+
+    counts = run_concurrently({n: (lambda n=n, p=p: land(n, p)) for n, p in sources.items()})
+    return spark.createDataFrame(list(counts.items()), "table string, rows long")
 
 
 def publish_results_csv(
@@ -195,8 +199,10 @@ def publish_results_csv(
         "rating_time": m.build_rating_time(ratings),
         "movie_for_search": m.build_search(docs),
     }
-    counts = []
-    for name, df in built.items():
+
+    def publish_one(name: str, df: DataFrame) -> int:
         write_csv(df, f"{out}/{name}")
-        counts.append((name, read_csv(spark, f"{out}/{name}", multi_line=True).count()))
-    return spark.createDataFrame(counts, "table string, rows long")
+        return read_csv(spark, f"{out}/{name}", multi_line=True).count()
+
+    counts = run_concurrently({n: (lambda n=n, df=df: publish_one(n, df)) for n, df in built.items()})
+    return spark.createDataFrame(list(counts.items()), "table string, rows long")

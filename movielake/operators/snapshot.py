@@ -14,7 +14,8 @@ Two merge rules are offered:
 
 Both drop rows with a NULL id on either side.  Neither needs a whole-row distinct over the
 snapshot: the union merge deduplicates only the change rows (snapshot rows kept are disjoint from
-them by id), and the latest merge reduces per id with partial aggregation before the shuffle.
+them by id), and the latest merge reduces only the ids that changed or repeat, passing the other
+snapshot rows through unchanged.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movielake.functions.columns import strict_date
+from movielake.operators.relational import fits_broadcast
 from movielake.schemas import DOCUMENT_COLUMNS
 
 VERSION = "version_day"
@@ -88,19 +90,30 @@ def upsert_latest(
     ``current`` may already carry ``version_day`` (a snapshot this function produced); otherwise
     its rows count as older than any change.  Change rows are versioned by ``day_col``.  Output:
     the document columns and ``version_day``, one row per id.
+
+    Only ids named by a change or repeated in the snapshot can have several candidates.  Those
+    ids are found with a shuffle of ids alone; when they are few enough to broadcast, the other
+    snapshot rows pass through an anti-join unchanged and only the touched ids are reduced, so
+    the wide document rows of the snapshot are not shuffled.  Otherwise every candidate is
+    reduced.
     """
-    parts = []
-    if current is not None:
-        v = F.col(VERSION) if VERSION in current.columns else None
-        parts.append(versioned(current, v))
-    if changes is not None:
-        parts.append(versioned(changes, F.col(day_col)))
-    if not parts:
+    if current is None and changes is None:
         raise ValueError("upsert_latest needs a snapshot or changes")
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    return pick_latest(candidates).select(*DOCUMENT_COLUMNS, VERSION)
+    cur = None
+    if current is not None:
+        cur = versioned(current, F.col(VERSION) if VERSION in current.columns else None)
+    chg = versioned(changes, F.col(day_col)) if changes is not None else None
+    if cur is None or chg is None:
+        return pick_latest(cur if chg is None else chg).select(*DOCUMENT_COLUMNS, VERSION)
+    repeated = cur.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    touched = chg.select("id").unionByName(repeated).distinct()
+    if not fits_broadcast(touched):
+        return pick_latest(cur.unionByName(chg)).select(*DOCUMENT_COLUMNS, VERSION)
+    ids = F.broadcast(touched)
+    untouched = cur.join(ids, "id", "left_anti")
+    hit = cur.join(ids, "id", "left_semi")
+    merged = pick_latest(hit.unionByName(chg)).select(*DOCUMENT_COLUMNS, VERSION)
+    return untouched.select(*DOCUMENT_COLUMNS, VERSION).unionByName(merged)
 
 
 def change_audit(current: DataFrame, changes: DataFrame, day_col: str = "day") -> DataFrame:

@@ -87,3 +87,8 @@ def test_salted_join_spreads_hot_keys(spark):
     text = optimized(joined)
     assert "__salt" in text and "Generate explode" in text
     assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in big.join(small, "k", "left").collect())
+
+
+def test_latest_merge_passes_untouched_rows_through_a_broadcast(spark):
+    text = plan(snapshot.upsert_latest(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text

@@ -229,6 +229,27 @@ def fetch_details(
     return distinct.repartition(partitions).mapInPandas(call, RESPONSE_LOG)
 
 
+def fetch_from_table(
+    ids: DataFrame, responses: DataFrame, fetched_at: _dt.datetime | None = None
+) -> DataFrame:
+    """Response-log rows for each distinct id, answered from a table of current responses
+    ``(tmdb_id, http_status, content)`` (for example a bulk export of the API) instead of one call
+    per id.  Ids the table lacks get status 404 and a NULL body.  A join, so it scales with the
+    id list and the table like any other Spark join."""
+    at = fetched_at or _dt.datetime.now(_dt.timezone.utc)
+    distinct = ids.select(F.col(ids.columns[0]).cast("long").alias("tmdb_id")).where(
+        F.col("tmdb_id").isNotNull()
+    ).distinct()
+    answered = distinct.join(responses.select("tmdb_id", "http_status", "content"), "tmdb_id", "left")
+    status = F.coalesce(F.col("http_status"), F.lit(404)).cast("int")
+    return answered.select(
+        "tmdb_id",
+        status.alias("http_status"),
+        F.lit(at).cast("timestamp").alias("ts"),
+        F.when(status == 200, F.col("content")).alias("content"),
+    )
+
+
 def append_response_log(rows: DataFrame, path: str, reset: bool = False) -> str:
     """Append response rows to the log table; ``reset`` starts the log afresh (a full
     collection)."""

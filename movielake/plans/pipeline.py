@@ -106,7 +106,7 @@ def daily_refresh(
     source_dir: str,
     lake: str,
     day: _dt.date | str,
-    fetch: Callable[[int], tuple[int, str | None]],
+    fetch: Callable[[int], tuple[int, str | None]] | DataFrame,
     min_delay: float = fl.DEFAULT_MIN_DELAY,
     partitions: int = 1,
     expected: DataFrame | Iterable[tuple[int, str, str]] = (),
@@ -116,8 +116,10 @@ def daily_refresh(
     """The daily update: fetch what changed the day before, export, merge, rebuild, check.
 
     1. The ids listed by the change feed on the previous day are written as an id list.
-    2. Each distinct id is fetched once with ``fetch(id) -> (status, body)`` and the responses
-       are appended to ``<lake>/fetch_log`` (the log starts as the source folder's log).
+    2. Each distinct id is fetched once with ``fetch(id) -> (status, body)`` -- or answered from
+       ``fetch`` given as a table of current responses ``(tmdb_id, http_status, content)`` -- and
+       the responses are appended to ``<lake>/fetch_log`` (the log starts as the source folder's
+       log).
     3. Successful bodies of the previous and the run day are exported as JSON lines to
        ``<lake>/changes/day=YYYY-MM-DD/``, newest body per id and day, replacing those days.
     4. The run day's documents are merged into the snapshot store ``<lake>/snapshot``.
@@ -134,7 +136,12 @@ def daily_refresh(
     log_path = f"{lake}/fetch_log"
     if not path_exists(spark, log_path):
         fl.append_response_log(read_table(spark, source_dir, "fetch_log"), log_path, reset=True)
-    fl.append_response_log(fl.fetch_details(ids, fetch, min_delay, partitions, clock), log_path)
+    if isinstance(fetch, DataFrame):
+        fetched_at = clock() if clock else None
+        responses = fl.fetch_from_table(ids, fetch, fetched_at)
+    else:
+        responses = fl.fetch_details(ids, fetch, min_delay, partitions, clock)
+    fl.append_response_log(responses, log_path)
     log = spark.read.parquet(log_path)
     window = fl.filter_day_range(log, previous, day + _dt.timedelta(days=1))
     newest = fl.newest_response_per_day(window)

@@ -58,3 +58,14 @@ def test_daily_refresh_twice_gives_same_snapshot(spark, scratch):
     assert all(refreshed[i] == f"Doc {i}" for i in fetched)
     days = sorted(d for d in os.listdir(os.path.join(scratch, "changes")) if d.startswith("day="))
     assert days[-2:] == ["day=2024-03-11", "day=2024-03-12"]
+
+
+def test_fetch_from_table_answers_each_distinct_id_once(spark):
+    ids = spark.createDataFrame([(5,), (5,), (6,), (None,)], "id long")
+    # Made-up current responses: id 5 answered, id 6 absent.
+    responses = spark.createDataFrame([(5, 200, '{"id": 5}'), (9, 200, '{"id": 9}')], "tmdb_id long, http_status int, content string")
+    at = dt.datetime(2024, 3, 12, 7, 0, tzinfo=dt.timezone.utc)
+    rows = {r.tmdb_id: r for r in fl.fetch_from_table(ids, responses, at).collect()}
+    assert sorted(rows) == [5, 6]
+    assert (rows[5].http_status, rows[5].content) == (200, '{"id": 5}')
+    assert (rows[6].http_status, rows[6].content) == (404, None)

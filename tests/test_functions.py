@@ -161,3 +161,11 @@ def test_register_views(spark):
 def test_filter_by_key_text_ids(spark):
     df = spark.createDataFrame([("8012",), ("x",), ("169518",)], "movieId string")
     assert [r.movieId for r in rel.filter_by_key(df, "movieId", 8012).collect()] == ["8012"]
+
+
+def test_hot_keys_finds_keys_above_the_share(spark):
+    big = spark.createDataFrame([(1, i) for i in range(400)] + [(k, 0) for k in range(2, 60)], "k long, v long")
+    assert rel.hot_keys(big, "k", hot_share=0.2, min_rows=10) == [1]
+    assert rel.hot_keys(big, "k", hot_share=0.2, min_rows=1000) == []
+    salted = rel.join_skew_safe(big, spark.createDataFrame([(1, "a")], "k long, s string"), "k", "inner", max_broadcast_bytes=1)
+    assert salted.count() == 400

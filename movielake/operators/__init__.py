@@ -1,0 +1,2 @@
+"""DataFrame operators: each takes DataFrames and column names and returns a DataFrame, without
+reading or writing files."""

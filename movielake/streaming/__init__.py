@@ -1,0 +1 @@
+"""Structured Streaming jobs over changeset files and the response log."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.llm import exact_dedup, jaccard_join, language_id, packing, source_mix, warc
+from movielake.llm import exact_dedup, fingerprint, jaccard_join, language_id, packing, quality, source_mix, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,14 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Component of nearly equal documents for every document."""
     return jaccard_join.link_similar(_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is accepted."""
+    scored = quality.score_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return scored.select("doc_id", "lang", "perplexity", "limit", "accepted")
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited version, and how alike they are."""
+    return fingerprint.compare_versions(_table(spark, source_dir, "documents"))

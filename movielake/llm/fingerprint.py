@@ -52,23 +52,27 @@ def _share(digests: Column, tables: Column) -> Column:
     """The digests of each table."""
     return F.transform(
         F.sequence(F.lit(0), tables - 1),
-        lambda t: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 21), tables) == t),
+        lambda t: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 50), tables) == t),
     )
 
 
-def _hits(digest: Column, cell: Column, third: int) -> Column:
-    """Whether a digest belongs to a cell; it has one cell in each third of the table."""
-    return F.pmod(F.xxhash64(digest, F.floor(cell / third)), F.lit(third)) == cell % third
+def _place(digest: Column, part: int, third: int) -> Column:
+    """The digest's cell within a third of the table."""
+    return F.shiftright(digest, 20 + 10 * part).bitwiseAND(third - 1)
 
 
 def _cells(digests: Column, third: int) -> Column:
     """Cells of one table: ``n``, the number of digests, and ``x``, their exclusive or."""
 
-    def cell(i: Column) -> Column:
-        own = F.filter(digests, lambda d: _hits(d, i, third))
+    def cell(own: Column) -> Column:
         return F.struct(F.size(own).alias("n"), F.aggregate(own, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)).alias("x"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * third - 1)), cell)
+    def cells(part: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(third - 1)), lambda i: cell(F.filter(digests, lambda d: _place(d, part, third) == i))
+        )
+
+    return F.concat(*(cells(part) for part in range(3)))
 
 
 def _peel(cells: Column, most: Column, third: int) -> Column:
@@ -79,19 +83,24 @@ def _peel(cells: Column, most: Column, third: int) -> Column:
 
     def take(state: Column, _: Column) -> Column:
         def without(found: Column) -> Column:
-            rest = F.transform(
-                state["cells"],
-                lambda c, i: F.when(
-                    _hits(found["x"], i, third),
-                    F.struct((c["n"] - found["n"]).alias("n"), c["x"].bitwiseXOR(found["x"]).alias("x")),
-                ).otherwise(c),
+            x = found["x"]
+            places = F.array(*(_place(x, part, third) + part * third for part in range(3)))
+            rest = _let(
+                places,
+                lambda at: F.transform(
+                    state["cells"],
+                    lambda c, i: F.when(
+                        (i == at[0]) | (i == at[1]) | (i == at[2]),
+                        F.struct((c["n"] - found["n"]).alias("n"), c["x"].bitwiseXOR(x).alias("x")),
+                    ).otherwise(c),
+                ),
             )
             return F.when(found.isNull(), state).otherwise(F.struct(rest.alias("cells"), (state["found"] + 1).alias("found")))
 
         return _let(F.get(F.filter(state["cells"], pure), F.lit(0)), without)
 
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    end = F.aggregate(F.sequence(F.lit(0), most), start, take)
+    end = F.aggregate(F.sequence(F.lit(1), most), start, take)
     return _let(end, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)), s["found"]))
 
 
@@ -106,7 +115,7 @@ def _difference(a: Column, b: Column) -> Column:
         )
         return _peel(cells, F.size(a) + F.size(b), third)
 
-    return F.coalesce(*(attempt(third) for third in THIRDS))
+    return F.when(F.size(a) + F.size(b) == 0, 0).otherwise(F.coalesce(*(attempt(third) for third in THIRDS)))
 
 
 def likeness(a: Column, b: Column) -> Column:

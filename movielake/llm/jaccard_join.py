@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movielake.llm.words import blocks, hash_words, shingles
@@ -158,12 +158,13 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         )
 
 
-def _room(percent: int) -> F.Column:
+def _room(percent: int, shared: Column) -> Column:
     """Whether a pair of groups can still reach the threshold.
 
-    ``shared`` counts common prefix shingles, ``rest_*`` what comes after the last of them.
+    ``shared`` is the most shingles that they have in common up to a place in both prefixes,
+    ``rest_a`` and ``rest_b`` are the numbers of shingles after that place.
     """
-    most = F.col("shared") + F.least("rest_a", "rest_b")
+    most = shared + F.least("rest_a", "rest_b")
     return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
 
 
@@ -205,7 +206,9 @@ def link_similar(
     members = units.select("kind", "unit").join(groups.select("kind", "g"), "kind").select("g", "unit")
     tokens = groups.select("g", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.min("g").alias("pivot"), F.count("*").alias("k")).filter("k > 1").drop("k")
-    tokens = cut_lineage(tokens.join(shared, "token"))
+    # Of the shingles before one, only those that another group has can be in common.
+    before = F.row_number().over(Window.partitionBy("g").orderBy("place")) - 1
+    tokens = cut_lineage(tokens.join(shared, "token").withColumn("before", before))
 
     # Every group meets the pivots of its shingles, every unit the pivot of its group.
     rest = F.col("n") - F.col("place") - 1
@@ -217,7 +220,7 @@ def link_similar(
         F.first("n_a").alias("n_a"),
         F.first("n").alias("n_b"),
     )
-    pairs = stars.filter(_room(percent)).select(F.col("pivot").alias("a"), "g").join(members, "g")
+    pairs = stars.filter(_room(percent, F.col("shared"))).select(F.col("pivot").alias("a"), "g").join(members, "g")
     pairs = pairs.select("a", F.col("unit").alias("b")).union(members.filter("g <> unit").toDF("a", "b"))
     compared = cut_lineage(pairs.distinct())
     labels = merge_components(labels, _verified(texts, compared, width, percent))
@@ -228,18 +231,19 @@ def link_similar(
     tokens = tokens.drop("pivot").join(spans, "g")
     torn = tokens.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h")
     tokens = cut_lineage(tokens.join(torn.select("token"), "token").withColumn("rest", rest))
-    left = tokens.select("token", *(F.col(c).alias(f"{c}_a") for c in ("g", "n", "rest", "low", "high")))
-    right = tokens.select("token", *(F.col(c).alias(f"{c}_b") for c in ("g", "n", "rest", "low", "high")))
+    left = tokens.select("token", *(F.col(c).alias(f"{c}_a") for c in ("g", "n", "rest", "before", "low", "high")))
+    right = tokens.select("token", *(F.col(c).alias(f"{c}_b") for c in ("g", "n", "rest", "before", "low", "high")))
     fits = (
         (F.col("g_a") < F.col("g_b"))
         & ((F.col("low_a") != F.col("high_b")) | (F.col("high_a") != F.col("low_b")))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        & _room(percent, F.least("before_a", "before_b") + 1)
     )
     met = left.join(right, "token").filter(fits).groupBy("g_a", "g_b").agg(
         F.count("*").alias("shared"),
         *(F.min(c).alias(c) for c in ("rest_a", "rest_b", "n_a", "n_b")),
     )
-    met = met.filter(_room(percent)).select("g_a", "g_b")
+    met = met.filter(_room(percent, F.col("shared"))).select("g_a", "g_b")
     met = met.union(spans.filter("low < high").select(F.col("g"), F.col("g").alias("g2")))
     side = placed.select("g", "unit", "component")
     pairs = (

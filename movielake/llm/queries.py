@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.llm import exact_dedup, fingerprint, jaccard_join, language_id, packing, quality, source_mix, warc
+from movielake.llm import exact_dedup, fingerprint, jaccard_join, katz, language_id, packing, quality, source_mix, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited version, and how alike they are."""
     return fingerprint.compare_versions(_table(spark, source_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    return katz.score_texts(_table(spark, source_dir, "documents"), _fold(5) == 1)

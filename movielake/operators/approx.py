@@ -85,7 +85,10 @@ def approx_top_keywords(docs: DataFrame, k: int = 100, tracked: int = TOP_K_TRAC
 def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row, repeats included, kept independently with ``fraction``.
 
-    The same seed over the same input files gives the same rows."""
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    ``ratings`` is read from files.  A row is drawn by a hash of the seed, its file's name and its
+    place in the file, so the same seed over the same files gives the same rows, however the
+    files are split into tasks."""
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return ratings.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(
         "user_id", "movie_id", "rating", "timestamp"
     )

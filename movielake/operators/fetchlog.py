@@ -175,21 +175,27 @@ def parse_response_bodies(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Successful bodies parsed into typed documents, and the unusable ones with a reason.
 
     A body is usable when it is one JSON object whose ``id`` is a JSON integer.  Each body is
-    parsed once into a VARIANT; the document columns are then read from it by name (unknown
+    parsed into a VARIANT; the document columns are then read from it by name (unknown
     fields ignored, absent fields NULL, numbers cast to the column types).  Unusable rows are
     returned as ``(tmdb_id, ts, reason)`` with reason ``invalid_json`` or ``no_id``.
     """
     ok = filter_successful(log).select("tmdb_id", "ts", "content")
-    v = F.try_parse_json("content")
-    parsed = ok.select("tmdb_id", "ts", "content", v.alias("v"))
-    is_object = F.col("v").isNotNull() & F.ltrim(F.col("content")).startswith("{")
-    id_type = F.schema_of_variant(F.variant_get("v", "$.id", "variant"))
-    reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("invalid_json"))
-        .when(~F.coalesce(id_type.isin(*INTEGER_JSON_TYPES), F.lit(False)), F.lit("no_id"))
+    # In a list with one more element, anything but one whole value gives another length.
+    valid = F.json_array_length(F.concat(F.lit("["), "content", F.lit(',"end"]'))) == 2
+    is_object = F.coalesce(valid & F.col("content").rlike(r"^\s*\{"), F.lit(False))
+    parsed = ok.select(
+        "tmdb_id",
+        "ts",
+        is_object.alias("is_object"),
+        F.try_parse_json("content").alias("v"),
+        # VARIANT takes no repeated field names, which JSON allows.
+        F.from_json("content", DOCUMENT).alias("plain"),
     )
+    id_type = F.schema_of_variant(F.variant_get("v", "$.id", "variant"))
+    has_id = F.when(F.col("v").isNull(), F.col("plain.id").isNotNull()).otherwise(id_type.isin(*INTEGER_JSON_TYPES))
+    reason = F.when(~F.col("is_object"), F.lit("invalid_json")).when(~F.coalesce(has_id, F.lit(False)), F.lit("no_id"))
     classified = parsed.withColumn("reason", reason)
-    doc = F.try_variant_get("v", "$", DOCUMENT.simpleString())
+    doc = F.when(F.col("v").isNull(), F.col("plain")).otherwise(F.try_variant_get("v", "$", DOCUMENT.simpleString()))
     good = classified.where(F.col("reason").isNull()).select("tmdb_id", "ts", doc.alias("d"))
     documents = good.select("tmdb_id", "ts", *[F.col(f"d.{c}").alias(c) for c in DOCUMENT.fieldNames()])
     rejected = classified.where(F.col("reason").isNotNull()).select("tmdb_id", "ts", "reason")

@@ -39,11 +39,11 @@ def check_expected_titles(films: DataFrame, movies: DataFrame, expected: DataFra
     fails."""
     catalog = films.select(F.col("movie_id").alias("ml_movie_id"), F.col("title").alias("films_title"))
     with_catalog = expected.join(catalog, "ml_movie_id", "left")
-    dim = movies.select("ml_movie_id", F.col("title").alias("movie_title"))
+    dim = movies.select("ml_movie_id", F.col("title").alias("movie_title"), F.lit(1).alias("row"))
     joined = with_catalog.join(dim, "ml_movie_id", "left")
     report = joined.groupBy("ml_movie_id", "catalog_title", "title").agg(
         F.coalesce(F.max(F.col("films_title") == F.col("catalog_title")), F.lit(False)).alias("catalog_ok"),
-        F.count("movie_title").alias("n_rows"),
+        F.count("row").alias("n_rows"),
         F.count_if(F.col("movie_title") == F.col("title")).alias("n_equal"),
     )
     passed = F.col("catalog_ok") & (F.col("n_rows") > 0) & (F.col("n_equal") == F.col("n_rows"))

@@ -11,11 +11,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.functions.columns import day_key
+from movielake.functions.columns import utc_date_of_ts
 from movielake.operators import approx as ap
 from movielake.operators import fetchlog as fl
 from movielake.plans.common import output_dir, publish, tables
-from movielake.sources.sinks import make_dirs, write_id_list
+from movielake.schemas import RESPONSE_LOG
+from movielake.sources.sinks import write_day_lines, write_id_list
+from movielake.sources.tables import read_id_export
 
 
 def fetch_time_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,9 +120,8 @@ def export_daily_json(
     """Export successful bodies as JSON lines, one folder ``day=YYYY-MM-DD`` per UTC fetch day of
     the window ``[start, end)`` (default: first to last successful day, both included).
 
-    Only the days of the window are replaced (dynamic partition overwrite); a window day without
-    bodies still gets an empty folder.  Rows are rebalanced on the day first, so each day is
-    written as few files.  Returns the exported rows ``(day, tmdb_id, content)``.
+    Only the days of the window are replaced; a window day without bodies still gets an empty
+    folder.  See ``write_day_lines`` for the lines.  Returns the exported rows ``(day, tmdb_id, content)``.
     """
     (log,) = tables(spark, source_dir, "fetch_log")
     if start is None or end is None:
@@ -133,18 +134,55 @@ def export_daily_json(
     end = _dt.date.fromisoformat(end) if isinstance(end, str) else end
     rows = fl.export_rows(log, start, end)
     root = output_dir(spark, "daily_json", out_dir)
-    (
-        rows.select("content", day_key("day").alias("day"))
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .text(root)
-    )
-    written = {r["day"] for r in rows.select(day_key("day").alias("day")).distinct().collect()}
-    day = start
-    while day < end:
-        if day.isoformat() not in written:
-            make_dirs(spark, f"{root}/day={day.isoformat()}")
-        day += _dt.timedelta(days=1)
+    write_day_lines(rows, root, start, end)
     return rows
+
+
+def fetch_details(
+    spark: SparkSession,
+    source_dir: str,
+    responses: DataFrame,
+    log_path: str,
+    fetched_at: _dt.datetime | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Look up every id of the change feed once and append all answers to the response log.
+
+    ``responses`` holds current answers ``(tmdb_id, http_status, content)``; ids it lacks get
+    status 404.  The answers are written once, then appended and returned from that copy.
+    """
+    (feed,) = tables(spark, source_dir, "change_feed")
+    out = output_dir(spark, "fetch_details", out_dir)
+    answers = fl.fetch_from_table(fl.changed_ids(feed).select("id"), responses, fetched_at)
+    answers = publish(answers, f"{out}/answers")
+    fl.append_response_log(answers, log_path)
+    return answers
+
+
+def first_collection(
+    spark: SparkSession,
+    export_file: str,
+    responses: DataFrame,
+    lake: str,
+    fetched_at: _dt.datetime | None = None,
+) -> DataFrame:
+    """The first collection run: look up all known ids, start the log afresh, export every day.
+
+    1. The ids of the gzipped JSON-lines ``export_file`` are written to ``<lake>/ids``, one a line.
+    2. The response log ``<lake>/fetch_log`` is emptied, then gets one row per distinct id,
+       failures included, answered from ``responses`` as in ``fetch_details``.
+    3. Successful bodies are exported to ``<lake>/changes/day=YYYY-MM-DD`` for every day of the log.
+
+    Returns the log's rows with ``export_day``, the day that a successful body was exported to.
+    """
+    ids = read_id_export(spark, export_file).where(F.col("id").isNotNull()).distinct()
+    write_id_list(ids, f"{lake}/ids")
+    log_path = f"{lake}/fetch_log"
+    fl.append_response_log(spark.createDataFrame([], RESPONSE_LOG), log_path, reset=True)
+    fl.append_response_log(fl.fetch_from_table(ids, responses, fetched_at), log_path)
+    log = spark.read.parquet(log_path)
+    first, last = fl.success_day_bounds(log)
+    if first is not None:
+        write_day_lines(fl.export_rows(log), f"{lake}/changes", first, last + _dt.timedelta(days=1))
+    day = F.when(F.col("http_status") == 200, utc_date_of_ts("ts"))
+    return log.select("tmdb_id", "http_status", "ts", "content", day.alias("export_day"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.functions.columns import day_key
+from movielake.functions.columns import utc_date_of_ts
 from movielake.operators import fetchlog as fl
 from movielake.operators import model as m
 from movielake.operators import quality as q
@@ -23,7 +23,7 @@ from movielake.plans.common import CheckFailed, output_dir, run_concurrently, ta
 from movielake.plans.quality import DEFAULT_MAX_MISMATCH_SHARE, EXPECTED_SCHEMA
 from movielake.plans.snapshot import refresh_store
 from movielake.schemas import RATING_TIME_COLUMNS
-from movielake.sources.sinks import write_csv, write_id_list, write_new_version
+from movielake.sources.sinks import write_csv, write_day_lines, write_id_list, write_new_version
 from movielake.sources.tables import path_exists, read_csv, read_table
 
 RESULT_TABLES = ("movies", "rating", "rating_time", "movie_for_search")
@@ -122,7 +122,7 @@ def daily_refresh(
        log).
     3. Successful bodies of the previous and the run day are exported as JSON lines to
        ``<lake>/changes/day=YYYY-MM-DD/``, newest body per id and day, replacing those days.
-    4. The run day's documents are merged into the snapshot store ``<lake>/snapshot``.
+    4. The documents of both days are merged into the snapshot store ``<lake>/snapshot``.
     5. The result tables are rebuilt under ``<lake>/warehouse`` and checked.
 
     Running the same day twice gives the same snapshot: the merge is idempotent and the export
@@ -145,17 +145,10 @@ def daily_refresh(
     log = spark.read.parquet(log_path)
     window = fl.filter_day_range(log, previous, day + _dt.timedelta(days=1))
     newest = fl.newest_response_per_day(window)
-    bodies = newest.select("day", "content", F.lit(200).alias("http_status"), "tmdb_id", "ts")
-    (
-        bodies.select("content", day_key("day").alias("day"))
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .text(f"{lake}/changes")
-    )
-    documents, _ = fl.parse_response_bodies(bodies.where(F.col("day") == F.lit(day)))
-    changes = documents.withColumn("day", F.lit(day))
+    write_day_lines(newest, f"{lake}/changes", previous, day + _dt.timedelta(days=1))
+    bodies = newest.select("content", F.lit(200).alias("http_status"), "tmdb_id", "ts")
+    documents, _ = fl.parse_response_bodies(bodies)
+    changes = documents.withColumn("day", utc_date_of_ts("ts"))
     snapshot = refresh_store(
         spark, f"{lake}/snapshot", changes, read_table(spark, source_dir, "movie_docs")
     )

@@ -16,7 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from movielake.operators import snapshot as sn
 from movielake.operators.relational import join_skew_safe
@@ -154,12 +153,8 @@ def refresh_store(
 
 
 def _optional_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
-    if not path_exists(spark, table_path(source_dir, name)):
-        return None
-    try:
-        return read_table(spark, source_dir, name)
-    except AnalysisException:
-        return None
+    """The table, or ``None`` only if it doesn't exist; one that can't be read is an error."""
+    return read_table(spark, source_dir, name) if path_exists(spark, table_path(source_dir, name)) else None
 
 
 def refresh_snapshot(

@@ -7,6 +7,7 @@ the writing plan still reads would delete the input before the plan finished rea
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,36 @@ def write_id_list(ids: DataFrame, path: str, column: str = "id") -> str:
     return path
 
 
+def write_day_lines(rows: DataFrame, root: str, start: _dt.date, end: _dt.date) -> None:
+    """Write ``content`` of ``rows(day, content)`` as text, one folder ``day=YYYY-MM-DD`` per day
+    of ``[start, end)``.
+
+    Each row gives one line: line breaks inside it become spaces, and NULL is written as the JSON
+    value ``null``.  The days of the window are replaced and no others.  A day without rows gets
+    an empty folder, also where an earlier export left lines there.
+    """
+    spark = rows.sparkSession
+    line = F.coalesce(F.translate("content", "\n\r", "  "), F.lit("null"))
+    lines = rows.select(line.alias("content"), F.date_format("day", "yyyy-MM-dd").alias("day"))
+    (
+        lines.hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .text(root)
+    )
+    written = {r["day"] for r in lines.select("day").distinct().collect()}
+    for n in range((end - start).days):
+        day = (start + _dt.timedelta(days=n)).isoformat()
+        folder = f"{root.rstrip('/')}/day={day}"
+        if day in written:
+            continue
+        if list_dir(spark, folder):
+            spark.createDataFrame([], "content string").write.mode("overwrite").text(folder)
+        else:
+            make_dirs(spark, folder)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a written table holds Spark's ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -129,3 +129,14 @@ def test_sample_count_per_year_within_bound(spark):
         got[y] = got.get(y, 0) + 1
     for y, n in per_year.items():
         assert abs(got.get(y, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    src = data_dir("sf0.01")
+    key, samples = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    for size in ("64m", "100k"):
+        spark.conf.set(key, size)
+        samples.append(sorted(map(str, analytics.sample_ratings(spark, src, seed=7).collect())))
+    spark.conf.set(key, before)
+    assert samples[0] and samples[0] == samples[1]

@@ -69,3 +69,19 @@ def test_fetch_from_table_answers_each_distinct_id_once(spark):
     assert sorted(rows) == [5, 6]
     assert (rows[5].http_status, rows[5].content) == (200, '{"id": 5}')
     assert (rows[6].http_status, rows[6].content) == (404, None)
+
+
+def test_a_body_fetched_after_the_days_run_reaches_the_snapshot(spark, scratch):
+    src, day = data_dir("sf0.001"), dt.date(2024, 3, 12)
+
+    def run(on: dt.date) -> None:
+        clock = lambda: dt.datetime(on.year, on.month, on.day, 7, tzinfo=dt.timezone.utc)
+        pipeline.daily_refresh(spark, src, scratch, on, fake_lookup, min_delay=0, clock=clock, max_share=1.0)
+
+    run(day)
+    # A made-up document that arrives in the evening.
+    evening = [(987654321, 200, dt.datetime(2024, 3, 12, 21), '{"id": 987654321, "title": "Late"}')]
+    fl.append_response_log(spark.createDataFrame(evening, fl.RESPONSE_LOG), f"{scratch}/fetch_log")
+    run(day + dt.timedelta(days=1))
+    late = read_store(spark, os.path.join(scratch, "snapshot")).where("id = 987654321").collect()
+    assert [r.title for r in late] == ["Late"]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
+from movielake.operators import fetchlog as fl
 from movielake.plans import ingest
 from tests.compare import assert_same_rows, sql_text
 from tests.conftest import data_dir, duck
@@ -40,12 +42,10 @@ def test_daily_export_folders(spark, scratch):
     days = sorted(d for d in os.listdir(scratch) if d.startswith("day="))
     per_day = {}
     for r in rows.collect():
-        per_day.setdefault(r.day.isoformat(), []).append(r.content if r.content is not None else "")
+        per_day.setdefault(r.day.isoformat(), []).append("null" if r.content is None else r.content.replace("\n", " ").replace("\r", " "))
     first, last = min(per_day), max(per_day)
     assert days[0] == f"day={first}" and days[-1] == f"day={last}"
     # every calendar day of the span has a folder, empty or not
-    import datetime as dt
-
     span = (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days + 1
     assert len(days) == span
     for d in days:
@@ -95,3 +95,57 @@ def test_parse_response_bodies_against_python_json(spark, folder, scratch):
     for r in q.collect():
         got_bad[(r.reason, r.tmdb_id)] = got_bad.get((r.reason, r.tmdb_id), 0) + 1
     assert got_bad == bad
+
+
+def _lines(folder: str) -> list[str]:
+    out = []
+    for f in sorted(os.listdir(folder)):
+        if f.startswith("part-"):
+            with open(os.path.join(folder, f), encoding="utf-8") as fh:
+                out += fh.read().splitlines()
+    return out
+
+
+def test_export_clears_a_day_that_lost_its_rows(spark, scratch):
+    # Made-up log: the second day's only row disappears before the second export.
+    log = spark.createDataFrame(
+        [(1, 200, dt.datetime(2024, 3, 1, 9), '{"id":\n1}'), (2, 200, dt.datetime(2024, 3, 2, 9), None)], fl.RESPONSE_LOG
+    )
+    window = dict(start="2024-03-01", end="2024-03-03", out_dir=f"{scratch}/out")
+    log.write.parquet(f"{scratch}/a/fetch_log.parquet")
+    log.where("tmdb_id = 1").write.parquet(f"{scratch}/b/fetch_log.parquet")
+    ingest.export_daily_json(spark, f"{scratch}/a", **window)
+    assert _lines(f"{scratch}/out/day=2024-03-01") == ['{"id": 1}']
+    assert _lines(f"{scratch}/out/day=2024-03-02") == ["null"]
+    ingest.export_daily_json(spark, f"{scratch}/b", **window)
+    assert _lines(f"{scratch}/out/day=2024-03-01") == ['{"id": 1}']
+    assert _lines(f"{scratch}/out/day=2024-03-02") == []
+
+
+def test_parse_takes_exactly_one_valid_object(spark):
+    # Made-up bodies: what follows or precedes the object decides.
+    bodies = {
+        1: '{"id": 1} trailing', 2: '{"id": 2}{"id": 3}', 3: '\n{"id": 3}\r\n', 4: '{"id": 4, "title": "a", "title": "b"}',
+        5: '{"id": 5}],[2', 6: '{"id": 6}, 7', 7: '{"id": "7"}', 8: '[{"id": 8}]', 9: '', 10: None,
+    }
+    at = dt.datetime(2024, 3, 1)
+    log = spark.createDataFrame([(i, 200, at, b) for i, b in bodies.items()], fl.RESPONSE_LOG)
+    good, bad = fl.parse_response_bodies(log)
+    assert sorted(r.id for r in good.collect()) == [3, 4]
+    assert {r.tmdb_id: r.reason for r in bad.collect()} == {i: "no_id" if i == 7 else "invalid_json" for i in (1, 2, 5, 6, 7, 8, 9, 10)}
+
+
+def test_first_collection_logs_each_id_once_and_exports_successes(spark, scratch):
+    # Made-up export and answers: id 3 is listed twice, 4 fails, 5 is unknown.
+    export = spark.createDataFrame([('{"id": %d, "adult": true}' % i,) for i in (1, 3, 3, 4, 5)], "value string")
+    export.coalesce(1).write.option("compression", "gzip").text(f"{scratch}/export")
+    answers = spark.createDataFrame(
+        [(1, 200, '{"id": 1}'), (3, 200, "{broken"), (4, 500, "error")], "tmdb_id long, http_status int, content string"
+    )
+    at = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        rows = ingest.first_collection(spark, f"{scratch}/export", answers, f"{scratch}/lake", at).collect()
+        assert sorted((r.tmdb_id, r.http_status, r.content) for r in rows if r.content) == [(1, 200, '{"id": 1}'), (3, 200, "{broken")]
+        assert sorted((r.tmdb_id, r.http_status) for r in rows) == [(1, 200), (3, 200), (4, 500), (5, 404)]
+        assert {r.tmdb_id for r in rows if r.export_day} == {1, 3}
+        assert sorted(_lines(f"{scratch}/lake/changes/day=2024-03-01")) == ['{"id": 1}', "{broken"]

@@ -68,15 +68,17 @@ def test_item_similarity_matches_brute_force(spark, folder):
     assert_same_rows(analytics.item_similarity(spark, src), duck(src), sql_text("movielake.plans.sql", "item_similarity.sql"))
 
 
-def test_item_similarity_tiles_agree_with_one_tile(spark, monkeypatch):
-    src = data_dir("odd")
-    ratings = spark.read.parquet(os.path.join(src, "ratings.parquet"))
-    whole = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=1).collect())
-    monkeypatch.setattr(similarity, "MOVIES_PER_TILE", 37)
-    tiled = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=5).collect())
-    assert [(a, b, c, d) for a, b, c, d, _ in whole] == [(a, b, c, d) for a, b, c, d, _ in tiled]
-    for x, y in zip(whole, tiled):
-        assert abs(x[4] - y[4]) < 1e-9
+def test_item_similarity_is_the_same_for_every_split_of_the_work(spark):
+    ratings = spark.read.parquet(os.path.join(data_dir("odd"), "ratings.parquet"))
+    splits = [
+        dict(n_blocks=1, dense_user_ratings=0),
+        dict(n_blocks=5, dense_user_ratings=10**9, pairs_per_chunk=1000),
+        dict(n_blocks=2, dense_user_ratings=40),
+    ]
+    first, *others = (sorted(tuple(r) for r in similarity.item_similarity(ratings, **s).collect()) for s in splits)
+    for other in others:
+        assert [x[:4] for x in first] == [x[:4] for x in other]
+        assert all(abs(x[4] - y[4]) < 1e-9 for x, y in zip(first, other))
 
 
 def test_als_recommendations_meet_acceptance(spark, scratch):
@@ -116,16 +118,3 @@ def test_als_both_recommendation_paths_agree(spark):
     b = sorted(tuple(r) for r in rec.recommend_unrated(model, mean, latest, films, 10, max_broadcast_bytes=0).collect())
     assert [x[:3] for x in a] == [x[:3] for x in b]
     assert all(abs(x[3] - y[3]) < 1e-4 for x, y in zip(a, b))
-
-
-def test_item_similarity_dense_and_sparse_paths_agree(spark, monkeypatch):
-    src = data_dir("odd")
-    ratings = spark.read.parquet(os.path.join(src, "ratings.parquet"))
-    monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 0)
-    monkeypatch.setattr(similarity, "DENSE_FLOPS", 1.0)
-    dense = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=2).collect())
-    monkeypatch.setattr(similarity, "DENSE_USER_RATINGS", 10**9)
-    monkeypatch.setattr(similarity, "PAIRS_PER_CHUNK", 1000)
-    sparse = sorted(tuple(r) for r in similarity.item_similarity(ratings, n_blocks=2).collect())
-    assert [x[:4] for x in dense] == [x[:4] for x in sparse]
-    assert all(abs(x[4] - y[4]) < 1e-9 for x, y in zip(dense, sparse))

@@ -108,3 +108,11 @@ def test_copies_split_large_counts_into_chunks(spark):
     out = q._copies(rows, ["v"], F.col("k"), per_task=4)
     counts = {r.v: r.n for r in out.groupBy("v").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"a": 7, "b": 1, "c": 25}
+
+
+def test_a_movie_row_without_title_fails_the_expected_title(spark):
+    films = spark.createDataFrame([(1, "Lantern (1994)")], "movie_id long, title string")
+    movies = spark.createDataFrame([(1, "Lantern"), (1, None)], "ml_movie_id long, title string")
+    expected = spark.createDataFrame([(1, "Lantern (1994)", "Lantern")], "ml_movie_id long, catalog_title string, title string")
+    row = q.check_expected_titles(films, movies, expected).first()
+    assert (row.n_rows, row.n_equal, row.passed) == (2, 1, False)

@@ -136,3 +136,13 @@ def test_store_writes_deltas_and_compacts(spark, scratch):
             day_rows = changes.where(F.col("id").isNotNull()).select("day", "id").distinct()
             assert spark.read.parquet(path).count() <= day_rows.count()
     assert_same_rows(got, duck(src), sql_text("movielake.plans.sql", "latest_upsert.sql"))
+
+
+def test_an_unreadable_snapshot_table_is_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/src/movie_docs.parquet")
+    with open(f"{scratch}/src/movie_docs.parquet/part-0.parquet", "w") as f:
+        f.write("not a table")  # deliberately damaged for the test
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "doc_changes.parquet")).write.parquet(f"{scratch}/src/doc_changes.parquet")
+    with pytest.raises(Exception):
+        snapshot.refresh_snapshot(spark, f"{scratch}/src", store=f"{scratch}/store")
+    assert not os.path.exists(f"{scratch}/store")

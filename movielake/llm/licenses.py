@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from movielake.session import cut_lineage
+
 #: Notices by which common licences are declared.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -31,6 +33,8 @@ TEMPLATES = {
 #: Least cosine of a match, and the names of files that speak for their directory.
 MIN_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+#: Words that nearly every English line has; matching lines are not searched by these.
+COMMON_WORDS = frozenset("a and by in is of or terms the this to under with work".split())
 _TERM = r"[\p{L}\p{N}]+(?:\.[\p{L}\p{N}]+)*"
 
 
@@ -53,8 +57,8 @@ def template_weights(templates: dict[str, str]) -> tuple[dict[str, float], list[
 def signature_terms(weights: list[tuple[str, str, float]], least: float) -> list[str]:
     """Terms of which every text with a cosine of ``least`` to some template has at least one.
 
-    Of each template, the light terms whose vector is shorter than ``least`` can be left out: a
-    text with no other terms in common stays below it.
+    Of each template, terms whose vector is shorter than ``least`` can be left out: a text with
+    no other terms in common stays below it.  Common words go first, then light terms.
     """
     vectors: dict[str, list[tuple[float, str]]] = {}
     for term, name, weight in weights:
@@ -62,7 +66,7 @@ def signature_terms(weights: list[tuple[str, str, float]], least: float) -> list
     kept = set()
     for vector in vectors.values():
         light = 0.0
-        for weight, term in sorted(vector):
+        for weight, term in sorted(vector, key=lambda v: (v[1] not in COMMON_WORDS, v)):
             light += weight * weight
             if light >= least * least - 1e-9:
                 kept.add(term)
@@ -111,7 +115,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
     cosines = cosines.join(norms, ["file", "passage"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 9))
     best = F.min(F.struct((-F.col("score")).alias("minus"), F.col("license"))).alias("best")
     own = cosines.filter(F.col("score") >= min_cosine).groupBy("file").agg(best)
-    own = own.select("file.*", F.col("best.license").alias("license"), (-F.col("best.minus")).alias("score"))
+    own = cut_lineage(own.select("file.*", F.col("best.license").alias("license"), (-F.col("best.minus")).alias("score")))
 
     nearest = F.min(F.struct((-F.col("score")).alias("minus"), F.col("license"), F.col("path"))).alias("above")
     spoken = own.filter("speaks AND path IS NOT NULL").groupBy(_folder(F.col("path")).alias("above_folder")).agg(nearest)

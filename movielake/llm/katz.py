@@ -143,7 +143,7 @@ def _ask_pairs(shards: int, folder: str):
             codes, at = w.pairs()
             first, second = np.divmod(codes, len(w.keys))
             seen = np.bincount(at, w.trains[w.owner], len(codes)).astype(np.uint32)
-            known = _possible(w, count, first, second)
+            known = _continued(w, count, first)
             first, second, seen = first[known], second[known], seen[known]
             cuts = np.searchsorted(first, _cuts(w.keys, shards))
             rows = []
@@ -159,9 +159,9 @@ def _ask_pairs(shards: int, folder: str):
     return run
 
 
-def _possible(w: Window, count: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Pairs that training may hold: both words occur there; a text's start always counts."""
-    return ((count[first] > 0) | (w.keys[first] == _START)) & (count[second] > 0)
+def _continued(w: Window, count: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Pairs whose first word occurs in training, or is a text's start, and so has followers."""
+    return (count[first] > 0) | (w.keys[first] == _START)
 
 
 def _count_pairs(messages: pa.Table) -> pa.Table:
@@ -245,7 +245,7 @@ def _score(words_folder: str, pairs_folder: str, tokens: int, types: int, starts
             single = (count + 0.5) / (tokens + 0.5 * (types + 1))
             codes, at = w.pairs()
             first, second = np.divmod(codes, len(w.keys))
-            known = _possible(w, count, first, second)
+            known = _continued(w, count, first)
             contexts, context = np.unique(first[known], return_inverse=True)
             seen = answers.read(w.number, "a", int(known.sum()))
             figures = answers.read(w.number, "b", len(contexts) * (2 + DISCOUNTED), np.int64).reshape(-1, 2 + DISCOUNTED)

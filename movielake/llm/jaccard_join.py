@@ -137,8 +137,13 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     In each round every component takes the label of its smallest neighbour's smallest
     neighbour, which at least halves long chains, until no link joins two labels.
     """
-    at = labels.select(F.col("unit"), F.col("component"))
-    edges = links.join(at.toDF("a", "left"), "a").join(at.toDF("b", "right"), "b").select("left", "right")
+    few = fits_broadcast(links)  # then everything made from the links is small as well
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few else df
+
+    edges = side(links).join(labels.toDF("a", "left"), "a")
+    edges = side(edges).join(labels.toDF("b", "right"), "b").select("left", "right")
     while True:
         edges = cut_lineage(edges.filter("left <> right").distinct())
         if edges.isEmpty():
@@ -146,14 +151,14 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("right", "left"))
         least = both.groupBy("left").agg(F.min("right").alias("to")).select("left", F.least("left", "to").alias("to"))
         least = cut_lineage(least)
-        jump = least.join(least.toDF("to", "next"), "to").select("left", F.col("next").alias("to"))
+        jump = least.join(side(least.toDF("to", "next")), "to").select("left", F.col("next").alias("to"))
         labels = cut_lineage(
-            labels.join(jump.toDF("component", "to"), "component", "left").select(
+            labels.join(side(jump.toDF("component", "to")), "component", "left").select(
                 "unit", F.coalesce("to", "component").alias("component")
             )
         )
-        edges = edges.join(jump, "left").select(F.col("to").alias("from"), "right")
-        edges = edges.join(jump.toDF("right", "next"), "right").select(
+        edges = edges.join(side(jump), "left").select(F.col("to").alias("from"), "right")
+        edges = edges.join(side(jump.toDF("right", "next")), "right").select(
             F.col("from").alias("left"), F.col("next").alias("right")
         )
 

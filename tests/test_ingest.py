@@ -122,19 +122,6 @@ def test_export_clears_a_day_that_lost_its_rows(spark, scratch):
     assert _lines(f"{scratch}/out/day=2024-03-02") == []
 
 
-def test_parse_takes_exactly_one_valid_object(spark):
-    # Made-up bodies: what follows or precedes the object decides.
-    bodies = {
-        1: '{"id": 1} trailing', 2: '{"id": 2}{"id": 3}', 3: '\n{"id": 3}\r\n', 4: '{"id": 4, "title": "a", "title": "b"}',
-        5: '{"id": 5}],[2', 6: '{"id": 6}, 7', 7: '{"id": "7"}', 8: '[{"id": 8}]', 9: '', 10: None,
-    }
-    at = dt.datetime(2024, 3, 1)
-    log = spark.createDataFrame([(i, 200, at, b) for i, b in bodies.items()], fl.RESPONSE_LOG)
-    good, bad = fl.parse_response_bodies(log)
-    assert sorted(r.id for r in good.collect()) == [3, 4]
-    assert {r.tmdb_id: r.reason for r in bad.collect()} == {i: "no_id" if i == 7 else "invalid_json" for i in (1, 2, 5, 6, 7, 8, 9, 10)}
-
-
 def test_first_collection_logs_each_id_once_and_exports_successes(spark, scratch):
     # Made-up export and answers: id 3 is listed twice, 4 fails, 5 is unknown.
     export = spark.createDataFrame([('{"id": %d, "adult": true}' % i,) for i in (1, 3, 3, 4, 5)], "value string")

@@ -10,18 +10,20 @@ share a shingle among their first few, the prefix; this makes the join a grouped
 3. Pairs of groups are expanded to pairs of units, whose whole sets are compared.
 
 Copies come in groups of thousands, so pairs are not all compared: first every unit meets one
-pivot of its group and of each shared shingle, and linked units become components.  Then only
-pairs of units from different components are left, and all of these are compared.  No link
-between components is lost, whatever their size.
+pivot of its group and of each shared shingle, and linked units become components.  Near copies
+that miss their pivot meet others in turns, as long as that joins most of them.  Then only pairs
+of units from different components are left, and all of these are compared.  No link between
+components is lost, whatever their size.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movielake.llm.words import blocks, hash_words, shingles
@@ -33,6 +35,9 @@ WIDTH, PERCENT = 3, 90
 #: Frequent shingles that are told apart by frequency in the common order.  The order decides
 #: only how many pairs are compared, never which documents link.
 ORDERED_SHINGLES = 500_000
+#: Further pivots take turns while more pairs than this are left for each shingle of a prefix, and
+#: while two turns leave at most this share of them.  All pairs that are left are compared.
+FEW_PAIRS, LEFT_SHARE = 4, 0.75
 _PENDING = 4 << 20
 
 
@@ -173,6 +178,22 @@ def _room(percent: int, shared: Column) -> Column:
     return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
 
 
+def _pivots(tokens: DataFrame, turn: int) -> DataFrame:
+    """``token, k, pairs, pivot``: a group of the largest component at each shingle, another one in
+    each turn, the number of groups and that of the pairs between components."""
+    pivot = F.min_by(F.struct("g", "n", "rest", "low", "high"), F.xxhash64("g", F.lit(turn)))
+    parts = tokens.groupBy("token", "low").agg(F.count("*").alias("size"), pivot.alias("pivot"))
+    return parts.groupBy("token").agg(
+        F.sum("size").alias("k"),
+        ((F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))) / 2).alias("pairs"),
+        F.max_by("pivot", F.struct("size", "low")).alias("pivot"),
+    )
+
+
+def _either_way(pairs: DataFrame) -> DataFrame:
+    return pairs.union(pairs.select("b", "a"))
+
+
 def link_similar(
     docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, ordered_shingles: int = ORDERED_SHINGLES
 ) -> DataFrame:
@@ -211,9 +232,7 @@ def link_similar(
     members = units.select("kind", "unit").join(groups.select("kind", "g"), "kind").select("g", "unit")
     tokens = groups.select("g", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.min("g").alias("pivot"), F.count("*").alias("k")).filter("k > 1").drop("k")
-    # Of the shingles before one, only those that another group has can be in common.
-    before = F.row_number().over(Window.partitionBy("g").orderBy("place")) - 1
-    tokens = cut_lineage(tokens.join(shared, "token").withColumn("before", before))
+    tokens = cut_lineage(tokens.join(shared, "token"))
 
     # Every group meets the pivots of its shingles, every unit the pivot of its group.
     rest = F.col("n") - F.col("place") - 1
@@ -230,19 +249,40 @@ def link_similar(
     compared = cut_lineage(pairs.distinct())
     labels = merge_components(labels, _verified(texts, compared, width, percent))
 
+    tokens, earlier = tokens.drop("pivot").withColumn("rest", rest), [float("inf")] * 2
+    for turn in itertools.count(1):
+        placed = members.join(labels, "unit")
+        spans = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        tokens = tokens.drop("low", "high").join(spans, "g")
+        torn = tokens.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h")
+        tokens = cut_lineage(tokens.join(torn.select("token"), "token"))
+        pivots = cut_lineage(_pivots(tokens, turn))
+        rows, pairs_left = pivots.agg(F.sum("k"), F.sum("pairs")).first()
+        if not rows or pairs_left <= FEW_PAIRS * rows or pairs_left > LEFT_SHARE * earlier[-2]:
+            break
+        earlier.append(pairs_left)
+        apart = "NOT (low = pivot.high AND high = pivot.low)"
+        stars = tokens.join(pivots, "token").filter(apart).groupBy(F.col("pivot.g").alias("a"), "g").agg(
+            F.count("*").alias("shared"),
+            F.min("pivot.rest").alias("rest_a"),
+            F.min("rest").alias("rest_b"),
+            F.first("pivot.n").alias("n_a"),
+            F.first("n").alias("n_b"),
+        )
+        pairs = stars.filter(_room(percent, F.col("shared"))).select("a", "g").join(members, "g")
+        pairs = pairs.select("a", F.col("unit").alias("b")).filter("a <> b")
+        pairs = cut_lineage(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
+        labels = merge_components(labels, _verified(texts, pairs, width, percent))
+        compared = compared.union(pairs)
+
     # What may still link lies in different components: all such pairs are compared.
-    placed = members.join(labels, "unit")
-    spans = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    tokens = tokens.drop("pivot").join(spans, "g")
-    torn = tokens.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h")
-    tokens = cut_lineage(tokens.join(torn.select("token"), "token").withColumn("rest", rest))
-    left = tokens.select("token", *(F.col(c).alias(f"{c}_a") for c in ("g", "n", "rest", "before", "low", "high")))
-    right = tokens.select("token", *(F.col(c).alias(f"{c}_b") for c in ("g", "n", "rest", "before", "low", "high")))
+    left = tokens.select("token", *(F.col(c).alias(f"{c}_a") for c in ("g", "n", "rest", "low", "high")))
+    right = tokens.select("token", *(F.col(c).alias(f"{c}_b") for c in ("g", "n", "rest", "low", "high")))
     fits = (
         (F.col("g_a") < F.col("g_b"))
         & ((F.col("low_a") != F.col("high_b")) | (F.col("high_a") != F.col("low_b")))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & _room(percent, F.least("before_a", "before_b") + 1)
+        & _room(percent, F.lit(1))  # holds at the first shingle that a linked pair has in common
     )
     met = left.join(right, "token").filter(fits).groupBy("g_a", "g_b").agg(
         F.count("*").alias("shared"),
@@ -257,8 +297,7 @@ def link_similar(
         .filter("left <> right AND (g_a <> g_b OR a < b)")
         .select("a", "b")
     )
-    done = compared.union(compared.select("b", "a"))
-    pairs = cut_lineage(pairs.join(done, ["a", "b"], "left_anti"))
+    pairs = cut_lineage(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
     labels = merge_components(labels, _verified(texts, pairs, width, percent))
 
     found = units.select(*same, "unit").join(labels, "unit").drop("unit")

@@ -7,7 +7,8 @@ share a shingle among their first few, the prefix; this makes the join a grouped
 1. Documents with equal sets become one unit, units with equal prefix and size one group.
 2. Groups meet on shared prefix shingles.  A pair of groups stays if their sizes, and the places
    of the shared shingles, leave room for the threshold.
-3. Pairs of groups are expanded to pairs of units, whose whole sets are compared.
+3. Pairs of groups are expanded to pairs of units.  Bit sketches of the sets rule out most of
+   those that can't link; of the others, the whole sets are compared.
 
 Copies come in groups of thousands, so pairs are not all compared: first every unit meets one
 pivot of its group and of each shared shingle, and linked units become components.  Near copies
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from movielake.llm.words import blocks, hash_words, shingles
 from movielake.operators.relational import fits_broadcast
-from movielake.session import cut_lineage
+from movielake.session import new_run_dir
 
 #: Words of a shingle and least similarity in percent.
 WIDTH, PERCENT = 3, 90
@@ -38,6 +39,8 @@ ORDERED_SHINGLES = 500_000
 #: Further pivots take turns while more pairs than this are left for each shingle of a prefix, and
 #: while two turns leave at most this share of them.  All pairs that are left are compared.
 FEW_PAIRS, LEFT_SHARE = 4, 0.75
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 16
 _PENDING = 4 << 20
 
 
@@ -75,8 +78,19 @@ def _repeated(width: int):
     return run
 
 
+def _sketches(found: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """A sketch of each text's set: every shingle flips one bit.
+
+    Two sketches differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    sketch = np.zeros(texts * SKETCH_WORDS, dtype=np.uint64)
+    word = (found >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    np.bitwise_xor.at(sketch, owner * SKETCH_WORDS + word.astype(np.int64), np.uint64(1) << (found & np.uint64(63)))
+    return sketch.view(np.int64)
+
+
 def _prefixes(width: int, percent: int, shingle: np.ndarray, frequency: np.ndarray):
-    """Size, hash and prefix of each document's set; ``shingle`` is sorted."""
+    """Size, hash, prefix and sketch of each document's set; ``shingle`` is sorted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,8 +117,12 @@ def _prefixes(width: int, percent: int, shingle: np.ndarray, frequency: np.ndarr
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(prefix)
                         ),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(block) + 1) * SKETCH_WORDS, pa.int32()),
+                            pa.array(_sketches(found, owner, len(block))),
+                        ),
                     ],
-                    names=["doc_id", "n", "set_a", "set_b", "prefix"],
+                    names=["doc_id", "n", "set_a", "set_b", "prefix", "sketch"],
                 )
 
     return run
@@ -136,6 +154,17 @@ def _similar(width: int, percent: int):
     return run
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table to the shared folder and read back.
+
+    Checkpoints also hand on what the planner knows of their order and partitioning.  Over many
+    rounds of joins that grows until planning takes minutes; a table starts afresh.
+    """
+    path = new_run_dir(df.sparkSession, "similar")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels(unit, component)`` with the components joined that ``links(a, b)`` connect.
 
@@ -150,14 +179,14 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     edges = side(links).join(labels.toDF("a", "left"), "a")
     edges = side(edges).join(labels.toDF("b", "right"), "b").select("left", "right")
     while True:
-        edges = cut_lineage(edges.filter("left <> right").distinct())
+        edges = _stored(edges.filter("left <> right").distinct())
         if edges.isEmpty():
             return labels
         both = edges.union(edges.select("right", "left"))
         least = both.groupBy("left").agg(F.min("right").alias("to")).select("left", F.least("left", "to").alias("to"))
-        least = cut_lineage(least)
+        least = _stored(least)
         jump = least.join(side(least.toDF("to", "next")), "to").select("left", F.col("next").alias("to"))
-        labels = cut_lineage(
+        labels = _stored(
             labels.join(side(jump.toDF("component", "to")), "component", "left").select(
                 "unit", F.coalesce("to", "component").alias("component")
             )
@@ -205,7 +234,6 @@ def link_similar(
     ``doc_id`` reachable over links; rows without an id take part as copies only, and theirs is
     null where no row with an id has the same set.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     repeated = texts.select("text").mapInArrow(_repeated(width), "shingle long, n long")
     frequent = (
@@ -214,25 +242,26 @@ def link_similar(
     shingle = frequent.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingle)
     frequency = frequent.column("n").to_numpy()[order]
-    sets = cut_lineage(
+    sets = _stored(
         texts.mapInArrow(
             _prefixes(width, percent, shingle[order], frequency),
-            "doc_id long, n long, set_a long, set_b long, prefix array<long>",
+            "doc_id long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>",
         )
     )
     same = ["n", "set_a", "set_b"]
     units = sets.filter("n > 0 AND doc_id IS NOT NULL").groupBy(*same)
-    units = units.agg(F.min("doc_id").alias("unit"), F.any_value("prefix").alias("prefix"))
-    units = cut_lineage(units.withColumn("kind", F.xxhash64("n", "prefix")))
+    units = units.agg(F.min("doc_id").alias("unit"), *(F.any_value(c).alias(c) for c in ("prefix", "sketch")))
+    units = _stored(units.withColumn("kind", F.xxhash64("n", "prefix")))
+    sketches = units.select("unit", "n", "sketch")
     labels = units.select("unit", F.col("unit").alias("component"))
     groups = units.groupBy("kind").agg(
         F.min("unit").alias("g"), F.count("*").alias("members"), F.min("n").alias("n"), F.any_value("prefix").alias("prefix")
     )
-    groups = cut_lineage(groups)
+    groups = _stored(groups)
     members = units.select("kind", "unit").join(groups.select("kind", "g"), "kind").select("g", "unit")
     tokens = groups.select("g", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.min("g").alias("pivot"), F.count("*").alias("k")).filter("k > 1").drop("k")
-    tokens = cut_lineage(tokens.join(shared, "token"))
+    tokens = _stored(tokens.join(shared, "token"))
 
     # Every group meets the pivots of its shingles, every unit the pivot of its group.
     rest = F.col("n") - F.col("place") - 1
@@ -246,8 +275,8 @@ def link_similar(
     )
     pairs = stars.filter(_room(percent, F.col("shared"))).select(F.col("pivot").alias("a"), "g").join(members, "g")
     pairs = pairs.select("a", F.col("unit").alias("b")).union(members.filter("g <> unit").toDF("a", "b"))
-    compared = cut_lineage(pairs.distinct())
-    labels = merge_components(labels, _verified(texts, compared, width, percent))
+    compared = _stored(pairs.distinct())
+    labels = merge_components(labels, _verified(texts, sketches, compared, width, percent))
 
     tokens, earlier = tokens.drop("pivot").withColumn("rest", rest), [float("inf")] * 2
     for turn in itertools.count(1):
@@ -255,8 +284,8 @@ def link_similar(
         spans = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         tokens = tokens.drop("low", "high").join(spans, "g")
         torn = tokens.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h")
-        tokens = cut_lineage(tokens.join(torn.select("token"), "token"))
-        pivots = cut_lineage(_pivots(tokens, turn))
+        tokens = _stored(tokens.join(torn.select("token"), "token"))
+        pivots = _stored(_pivots(tokens, turn))
         rows, pairs_left = pivots.agg(F.sum("k"), F.sum("pairs")).first()
         if not rows or pairs_left <= FEW_PAIRS * rows or pairs_left > LEFT_SHARE * earlier[-2]:
             break
@@ -271,8 +300,8 @@ def link_similar(
         )
         pairs = stars.filter(_room(percent, F.col("shared"))).select("a", "g").join(members, "g")
         pairs = pairs.select("a", F.col("unit").alias("b")).filter("a <> b")
-        pairs = cut_lineage(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
-        labels = merge_components(labels, _verified(texts, pairs, width, percent))
+        pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
+        labels = merge_components(labels, _verified(texts, sketches, pairs, width, percent))
         compared = compared.union(pairs)
 
     # What may still link lies in different components: all such pairs are compared.
@@ -297,8 +326,8 @@ def link_similar(
         .filter("left <> right AND (g_a <> g_b OR a < b)")
         .select("a", "b")
     )
-    pairs = cut_lineage(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
-    labels = merge_components(labels, _verified(texts, pairs, width, percent))
+    pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
+    labels = merge_components(labels, _verified(texts, sketches, pairs, width, percent))
 
     found = units.select(*same, "unit").join(labels, "unit").drop("unit")
     return sets.join(found, same, "left").select(
@@ -306,11 +335,21 @@ def link_similar(
     )
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _may_link(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave room for the threshold."""
+    if fits_broadcast(sketches):
+        sketches = F.broadcast(sketches)
+    rows = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    return rows.filter((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _verified(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
+    pairs = _stored(_may_link(sketches, pairs, percent))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     if fits_broadcast(wanted):
         wanted = F.broadcast(wanted)
     bodies = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-    return cut_lineage(rows.mapInArrow(_similar(width, percent), "a long, b long"))
+    return _stored(rows.mapInArrow(_similar(width, percent), "a long, b long"))

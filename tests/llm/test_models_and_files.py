@@ -134,6 +134,18 @@ def test_byte_model_sums_to_one_and_rejects_junk(spark):
     assert all(r.accepted for r in quality.score_documents(docs, labels.limit(0)).collect())
 
 
+def test_rare_language_has_a_limit_of_its_own(spark):
+    draw = np.random.default_rng(3)
+    text = lambda words, n: " ".join(draw.choice(words.split(), n))
+    common = [(i, text("the cat sat on a mat and ran home", 60), "en", "s") for i in range(3000)]
+    rare = [(5000 + i, text("żółw gęś źdźbło ćma łąka świt ręka kość dąb miś", 60 if i % 4 else 6), "pl", "s") for i in range(150)]
+    docs = spark.createDataFrame(common + rare, DOCS)
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    scored = quality.score_documents(docs, labels, training_docs=60).where("lang = 'pl'").collect()
+    assert np.mean([r.accepted for r in scored]) > 0.97
+    assert quality.training_shares([1000, 10, 0], 105) == pytest.approx([0.1, 0.5, 0])
+
+
 def test_archives_round_trip_and_salvage(spark, scratch):
     rows = [(1, "u1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\n3", None), (4, "u4", ""), (None, "u5", "x")]
     records = warc.archive_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)

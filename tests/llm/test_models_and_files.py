@@ -183,6 +183,28 @@ def test_licences_of_headers_and_nearest_directory(spark):
     }
 
 
+def test_licences_of_standard_headers_full_texts_and_identifiers(spark):
+    comment = lambda text, mark="# ": "\n".join(mark + line for line in text.splitlines())
+    texts = dict(licenses.full_texts())
+    gnu = texts["GPL-3.0"][texts["GPL-3.0"].index("    This program is free software") :].split("\n\n")[:3]
+    apache = texts["Apache-2.0"][texts["Apache-2.0"].index('   Licensed under the Apache License, Version 2.0 (the "License");') :]
+    exhibit = texts["MPL-2.0"][texts["MPL-2.0"].index("  This Source Code Form is subject") :].split("\n\n")[0]
+    rows = [(f"full/{name}/COPYING", text, name) for name, text in texts.items()] + [
+        ("full/GPL-3.0/src/a.py", "import os", "GPL-3.0"),
+        ("a.py", comment("\n\n".join(gnu)) + "\nimport os", "GPL-3.0"),
+        ("b.c", f"/*\n{comment(exhibit, ' * ')}\n */\nint x;", "MPL-2.0"),
+        ("c.py", comment(apache) + "\n\nimport os", "Apache-2.0"),
+        ("d.py", comment(licenses._APACHE_FOUNDATION.replace(". ", ".\n")) + "\nimport os", "Apache-2.0"),
+        ("e.c", f"/*\n{texts['BSD-3-Clause']}*/\nint x;", "BSD-3-Clause"),
+        ("f.rs", "// SPDX-License-Identifier: MIT\nfn main() {}", "MIT"),
+        ("g.c", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "GPL-2.0 OR MIT"),
+        ("h.txt", "permission to enter the licence office", None),
+    ]
+    files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(rows)], "doc_id long, path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(files).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
 def test_pipeline_stages(spark, scratch):
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "documents.parquet"))
     docs = docs.unionByName(docs.limit(5)).withColumn("times", F.lit("clash"))

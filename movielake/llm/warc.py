@@ -3,7 +3,7 @@
 Archives hold one gzip member per record.  A page whose payload was stored with another page is
 written as a ``revisit`` record, which has the payload's digest and HTTP header but no body.
 
-The reader takes compressed and plain archives.  After a member or record that fails its checks
+The reader takes compressed and plain archives, and gzip members that hold many records.  After a member or record that fails its checks
 it searches for the next gzip member or ``WARC/`` version line that reads well, goes on from
 there, and reports the bytes in between as a quarantined gap.
 """
@@ -31,6 +31,8 @@ RECORDS = (
 _DATE = "2024-01-01T00:00:00Z"
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
+_START = re.compile(_MEMBER + rb"|" + _VERSION.pattern)
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ, _CHUNK = 1 << 20, 1 << 14
 
 
@@ -115,10 +117,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 class _Window:
-    """A moving view of a file: bytes from ``start``, read on demand and dropped behind."""
+    """A moving view of a file: bytes are read on demand and dropped behind."""
 
     def __init__(self, file):
-        self.file, self.start, self.data, self.ended = file, 0, bytearray(), False
+        self.file, self.data, self.ended = file, bytearray(), False
 
     def more(self) -> bool:
         got = b"" if self.ended else self.file.read(_READ)
@@ -128,28 +130,42 @@ class _Window:
 
     def drop(self, n: int) -> None:
         del self.data[:n]
-        self.start += n
 
 
 class _Damaged(Exception):
     """A record that can't be read; the message says why."""
 
 
-def _inflate(window: _Window) -> tuple[bytes, int]:
-    """The gzip member at the window's start and its compressed length."""
-    reader, out, at = zlib.decompressobj(31), [], 0
-    while not reader.eof:
-        if at == len(window.data) and not window.more():
-            raise _Damaged("cut short")
-        chunk = bytes(window.data[at : at + _CHUNK])
-        try:
-            out.append(reader.decompress(chunk))
-        except zlib.error as error:
-            raise _Damaged(f"bad gzip member: {error}") from None
-        at += len(chunk) - len(reader.unused_data)
-        if len(out) == 1 and not _VERSION.match(out[0]) and len(out[0]) > 10:
-            raise _Damaged("no WARC version line")
-    return b"".join(out), at
+class _BadMember(_Damaged):
+    """A gzip member that can't be read on."""
+
+
+class _Member:
+    """The decompressed bytes of the gzip member at a window's start, as a file."""
+
+    def __init__(self, window: _Window):
+        self.window, self.reader, self.at = window, zlib.decompressobj(31), 0
+
+    def read(self, size: int) -> bytes:
+        """The next bytes, not always ``size``; none only after the member's own checks passed."""
+        while not self.reader.eof:
+            if self.at == len(self.window.data) and not self.window.more():
+                raise _BadMember("cut short")
+            chunk = bytes(self.window.data[self.at : self.at + _CHUNK])
+            try:
+                out = self.reader.decompress(chunk)
+            except zlib.error as error:
+                raise _BadMember(f"bad gzip member: {error}") from None
+            self.at += len(chunk) - len(self.reader.unused_data)
+            if out:
+                return out
+        return b""
+
+    def drop(self) -> int:
+        """Drop the compressed bytes that were read; returns their number."""
+        used, self.at = self.at, 0
+        self.window.drop(used)
+        return used
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -157,11 +173,21 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _differs(stated: str, data: bytes) -> bool:
+    """Whether a digest contradicts ``data``; one of unknown algorithm or encoding doesn't."""
+    name, _, value = stated.rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if name not in _DIGESTS:
+        return False
+    digest, value = hashlib.new(name, data).digest(), value.rstrip("=")
+    known = (digest.hex().upper(), base64.b32encode(digest).decode().rstrip("="))
+    return value.upper() not in known and len(value) in map(len, known)
+
+
 def _parse(head: bytes, block: bytes) -> dict:
     """Fields of a record, after checking the digests it states."""
     fields = _headers(head)
-    stated = fields.get("warc-block-digest", "")
-    if stated.startswith("sha1:") and stated[5:] != base32_sha1(block):
+    if _differs(fields.get("warc-block-digest", ""), block):
         raise _Damaged("block digest differs")
     payload, size = block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
@@ -169,7 +195,7 @@ def _parse(head: bytes, block: bytes) -> dict:
         size = int(_headers(http).get("content-length", len(payload)))
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     revisit = fields.get("warc-type") == "revisit"
-    if not revisit and digest and digest != base32_sha1(payload):
+    if not revisit and _differs(digest, payload):
         raise _Damaged("payload digest differs")
     return {
         "record_type": fields.get("warc-type"),
@@ -194,13 +220,7 @@ def _split(data: bytes) -> tuple[bytes, int, int]:
 
 
 def _next_record(window: _Window) -> tuple[dict, int]:
-    """The record at the window's start and the bytes it takes; raises ``_Damaged``."""
-    if window.data[:3] == _MEMBER:
-        data, used = _inflate(window)
-        head, begin, length = _split(data)
-        if data[begin + length :] != b"\r\n\r\n":
-            raise _Damaged("record length differs")
-        return _parse(head, data[begin : begin + length]), used
+    """The plain record at the window's start and the bytes it takes; raises ``_Damaged``."""
     if not _VERSION.match(window.data):
         raise _Damaged("neither a gzip member nor a version line")
     while b"\r\n\r\n" not in window.data and window.more():
@@ -213,41 +233,76 @@ def _next_record(window: _Window) -> tuple[dict, int]:
     return _parse(head, bytes(window.data[begin : begin + length])), begin + length + 4
 
 
-def salvage(file) -> Iterator[dict]:
-    """Records and quarantined gaps of an open archive, in order of their offsets.
-
-    Every byte belongs to exactly one record or gap.  Memory is bounded by the largest record
-    or the distance to the end of a record that states a wrong length.
-    """
-    window, gap, reason = _Window(file), None, ""
-    start = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
+def _pieces(window: _Window, packed: bool) -> Iterator[tuple[dict | str, int]]:
+    """Records, or why bytes were skipped, and the bytes each takes; ``packed`` inside a gzip member."""
+    start = _VERSION if packed else _START
     while True:
-        if len(window.data) < 16:
-            window.more()
+        while len(window.data) < 16 and window.more():
+            pass
         if not window.data:
-            break
+            return
         try:
+            if not packed and window.data[:3] == _MEMBER:
+                yield from _unpack(window)
+                continue
             record, used = _next_record(window)
+            if used == len(window.data):
+                window.more()  # the last record of a member counts only if the member's checks pass
         except _Damaged as problem:
-            if gap is None:
-                gap, reason = window.start, str(problem)
+            if packed and isinstance(problem, _BadMember):
+                raise
             found = start.search(window.data, 1)
             while not found:
-                window.drop(max(1, len(window.data) - 16))
+                skipped = max(1, len(window.data) - 16)
+                window.drop(skipped)
+                yield str(problem), skipped
                 if not window.more():
-                    window.drop(len(window.data))
                     break
                 found = start.search(window.data)
-            if found:
-                window.drop(found.start())
+            skipped = found.start() if found else len(window.data)
+            window.drop(skipped)
+            yield str(problem), skipped
             continue
-        if gap is not None:
-            yield {"offset": gap, "length": window.start - gap, "kind": "gap", "reason": reason}
-            gap = None
-        yield {"offset": window.start, "length": used, "kind": "record", **record}
         window.drop(used)
-    if gap is not None:
-        yield {"offset": gap, "length": window.start - gap, "kind": "gap", "reason": reason}
+        yield record, used
+
+
+def _unpack(window: _Window) -> Iterator[tuple[dict | str, int]]:
+    """Pieces of the gzip member at the window's start, with the compressed bytes read for each."""
+    member, reason = _Member(window), ""
+    for piece, _ in _pieces(_Window(member), True):
+        if isinstance(piece, str):
+            reason = reason or piece
+            continue
+        if reason:
+            yield reason, 0
+        yield piece, member.drop()
+        reason = ""
+    if reason or member.at:
+        yield reason or "empty gzip member", member.drop()
+
+
+def salvage(file) -> Iterator[dict]:
+    """Records and quarantined gaps of an open archive, in order of their offsets.
+
+    Every byte belongs to exactly one record or gap.  Records that share a gzip member divide
+    its bytes as they were read for each, so some have none; bytes skipped between them count
+    for the next one, and the gap is logged with length 0.  Memory is bounded by the largest
+    record or the distance to the next sound one.
+    """
+    offset, gap = 0, None
+    for piece, used in _pieces(_Window(file), False):
+        if isinstance(piece, str):
+            gap = gap or {"offset": offset, "length": 0, "kind": "gap", "reason": piece}
+            gap["length"] += used
+        else:
+            if gap:
+                yield gap
+            yield {"offset": offset, "length": used, "kind": "record", **piece}
+            gap = None
+        offset += used
+    if gap:
+        yield gap
 
 
 def read_archives(archives: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import math
 import os
@@ -168,6 +169,24 @@ def test_salvage_recovers_later_records_and_logs_gaps(packed):
     assert gaps == [(len(parts[0]), len(parts[1])), (sum(map(len, parts[:3])), 4), (sum(map(len, parts)), 50)]
 
 
+def test_salvage_reads_shared_members_and_other_digests():
+    # Records are deliberately damaged: one has a changed letter, and the last member a changed byte.
+    whole = [warc.record_bytes(i, "u", os.urandom(30_000).hex().encode(), None) for i in range(6)]
+    whole[1] = re.sub(rb"Payload-Digest: sha1:\w+", b"Payload-Digest: sha256:" + b"A" * 20, whole[1])
+    page = whole[2].split(b"\r\n\r\n", 2)[2][:-4]
+    whole[2] = re.sub(rb"Payload-Digest: sha1:\w+", b"Payload-Digest: sha256:" + hashlib.sha256(page).hexdigest().encode(), whole[2])
+    bad = whole[3].replace(b"HTTP/1.1", b"HTTP/1.2")
+    shared, single = warc._gzip(b"".join([*whole[:3], bad, whole[4]])), warc._gzip(whole[5])
+    rows = list(warc.salvage(io.BytesIO(shared + single)))
+    assert [r.get("record_id", "gap")[-1] for r in rows] == ["0", "1", "2", "p", "4", "5"]
+    assert sum(r["length"] for r in rows) == len(shared + single) and rows[-1]["offset"] == len(shared)
+    torn = shared[: len(shared) // 2] + b"\0" * 50 + shared[len(shared) // 2 + 50 :]
+    rows = list(warc.salvage(io.BytesIO(torn + single)))
+    assert [r["record_id"][-1] for r in rows if r["kind"] == "record"] == ["0", "1", "5"]
+    assert sum(r["length"] for r in rows) == len(torn + single)
+    assert warc._differs("sha-256:" + "0" * 64, b"") and not warc._differs("crc:0", b"")
+
+
 def test_licences_of_headers_and_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the\nMIT License"), (2, "a/x.txt", "nothing here"), (3, "a/b/y.txt", None),

@@ -1,17 +1,18 @@
-"""Scoring texts with a Katz back-off model of word pairs, learned from the corpus itself.
+"""Scoring texts with a Katz back-off model of word n-grams, learned from the corpus itself.
 
-A word pair seen in training has its Good-Turing discounted share of its first word's
-occurrences.  The probability that this frees goes to the words not seen after the first word,
-in proportion to their own probability; the back-off weight makes each distribution sum to 1.
+An n-gram seen in training has its Good-Turing discounted share of the occurrences of its
+history, the words before its last.  The probability that this frees goes to the words not seen
+after that history, in proportion to their probability after the history without its first
+word; the back-off weight makes each distribution sum to 1.
 
-Word and pair counts are far too many for one machine and most occur once, so they are counted
-in shards, each of which is a range of hashes.  A task sends each distinct word or pair of a
-window of its documents to a shard once, packed in arrays, and gets back the totals over the
-corpus in the same order.  Three passes over the documents need no shuffle of texts or tokens:
+N-gram counts are far too many for one machine and most are 1, so they are counted in shards,
+each of which is a range of hashes.  A task sends each distinct n-gram of a window of its
+documents to a shard once, packed in arrays, and gets back the totals over the corpus in the
+same order.  No pass over the documents needs a shuffle of texts or tokens:
 
 1. words are counted, and each task receives the counts of its words;
-2. pairs are counted, and each task receives the counts of its pairs, and what the back-off
-   weights of their first words depend on;
+2. for each order from 2, n-grams are counted, and each task receives the counts of its n-grams,
+   and what the back-off weights of their histories depend on;
 3. texts are scored.
 
 Answers are stored partitioned by task in the shared folder.  A repeated task reads them again.
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 from movielake.llm.words import blocks, hash_words, mix
 from movielake.session import cut_lineage, new_run_dir
 
+#: Words of the longest n-grams.
+ORDER = 3
 #: Documents for each shard, words of a window, and the highest count that is discounted.
 SHARD_DOCS, WINDOW_WORDS, DISCOUNTED = 8192, 1_500_000, 5
 _END, _START = np.uint64(1), np.uint64(2)
@@ -52,9 +55,32 @@ class Window:
     word: np.ndarray
     before: np.ndarray
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct (first word, word) codes and each token's place among them."""
-        return np.unique(self.before.astype(np.int64) * len(self.keys) + self.word, return_inverse=True)
+    def first(self) -> np.ndarray:
+        """Whether each token is its text's first."""
+        return np.diff(self.owner, prepend=-1) > 0
+
+
+@dataclass
+class Grams:
+    """Distinct n-grams of a window, sorted by history, whose history occurs in training.
+
+    ``token`` lists the tokens that end one, ``at`` which; ``one`` is a place in ``token`` for each.
+    """
+
+    histories: np.ndarray
+    history: np.ndarray
+    last: np.ndarray
+    token: np.ndarray
+    one: np.ndarray
+    at: np.ndarray
+
+
+def _grams(w: Window, history: np.ndarray, seen: np.ndarray) -> Grams:
+    """N-grams from the hash of each token's history and the count of its next shorter n-gram."""
+    token = np.flatnonzero(w.first() | (np.concatenate([[0], seen[:-1]]) > 0))
+    histories, of = np.unique(history[token], return_inverse=True)
+    codes, one, at = np.unique(of.astype(np.int64) * len(w.keys) + w.word[token], return_index=True, return_inverse=True)
+    return Grams(histories, *np.divmod(codes, len(w.keys)), token, one, at)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Window]:
@@ -134,41 +160,34 @@ def _count_words(messages: pa.Table) -> pa.Table:
     )
 
 
-def _ask_pairs(shards: int, folder: str):
+def _ask_grams(shards: int, model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        words = _Answers(folder, task)
+        answers = [_Answers(folder, task) for folder in model.folders]
         for w in _windows(batches):
-            count = words.read(w.number, "a", len(w.keys))
-            codes, at = w.pairs()
-            first, second = np.divmod(codes, len(w.keys))
-            seen = np.bincount(at, w.trains[w.owner], len(codes)).astype(np.uint32)
-            known = _continued(w, count, first)
-            first, second, seen = first[known], second[known], seen[known]
-            cuts = np.searchsorted(first, _cuts(w.keys, shards))
+            _, p, seen, history = model.apply(w, answers)
+            g = _grams(w, history, seen)
+            count = np.bincount(g.at, w.trains[w.owner[g.token]], len(g.one)).astype(np.uint32)
+            short, lower = (w.keys[g.last] >> np.uint64(32)).astype(np.uint32), p[g.token[g.one]]
+            cuts = np.searchsorted(g.history, _cuts(g.histories, shards))
             rows = []
             for s, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if i < j:
-                    context, followers = np.unique(first[i:j], return_counts=True)
-                    short = (w.keys[second[i:j]] >> np.uint64(32)).astype(np.uint32)
-                    parts = (w.keys[context], followers.astype(np.uint32), short, seen[i:j], count[second[i:j]].astype(np.uint32))
-                    rows.append((s, task, w.number, *(p.tobytes() for p in parts)))
+                    own, followers = np.unique(g.history[i:j], return_counts=True)
+                    parts = (g.histories[own], followers.astype(np.uint32), short[i:j], count[i:j], lower[i:j])
+                    rows.append((s, task, w.number, *(x.tobytes() for x in parts)))
             if rows:
                 yield _rows(rows, _MESSAGE)
 
     return run
 
 
-def _continued(w: Window, count: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Pairs whose first word occurs in training, or is a text's start, and so has followers."""
-    return (count[first] > 0) | (w.keys[first] == _START)
-
+def _count_grams(messages: pa.Table) -> pa.Table:
+    """Answers with each n-gram's count and each history's back-off figures.
 
-def _count_pairs(messages: pa.Table) -> pa.Table:
-    """Answers with each pair's count and each first word's back-off figures.
-
-    These are: followers seen, their own counts in all, and how many were seen once, twice and
-    so on up to ``DISCOUNTED``.  ``totals`` has the numbers of pairs seen 1 to DISCOUNTED + 1 times.
+    These are: the probability of its followers by the next lower order, its occurrences, and how
+    many followers were seen once, twice and so on up to ``DISCOUNTED``.  ``totals`` has the
+    numbers of n-grams seen 1 to DISCOUNTED + 1 times.
     """
     rows = messages.to_pylist()
     part = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
@@ -180,21 +199,21 @@ def _count_pairs(messages: pa.Table) -> pa.Table:
     distinct, one, at = np.unique(codes, return_index=True, return_inverse=True)
     count = np.bincount(at, np.concatenate(part("d", np.uint32))).astype(np.int64)
     seen = count > 0
-    owner, own = of[one][seen], np.concatenate(part("e", np.uint32))[one][seen]
-    figures = np.zeros((len(context_keys), 2 + DISCOUNTED), dtype=np.int64)
-    figures[:, 0] = np.bincount(owner, minlength=len(context_keys))
-    figures[:, 1] = np.bincount(owner, own, len(context_keys))
+    owner, own = of[one][seen], np.concatenate(part("e", np.float64))[one][seen]
+    figures = np.zeros((len(context_keys), 2 + DISCOUNTED))
+    figures[:, 0] = np.bincount(owner, own, len(context_keys))
+    figures[:, 1] = np.bincount(owner, count[seen], len(context_keys))
     for r in range(1, DISCOUNTED + 1):
         figures[:, 1 + r] = np.bincount(owner[count[seen] == r], minlength=len(context_keys))
-    pair_answers = np.split(count[at].astype(np.uint32), np.cumsum([len(s) for s in second])[:-1])
-    word_answers = np.split(figures[context_at], np.cumsum([len(c) for c in contexts])[:-1])
+    gram_answers = np.split(count[at].astype(np.uint32), np.cumsum([len(s) for s in second])[:-1])
+    history_answers = np.split(figures[context_at], np.cumsum([len(c) for c in contexts])[:-1])
     totals = [[int((count == r).sum()) for r in range(1, DISCOUNTED + 2)]] + [None] * (len(rows) - 1)
     return pa.Table.from_batches(
         [
             _rows(
                 [
                     (r["task"], r["window"], r["shard"], p.tobytes(), f.tobytes(), t)
-                    for r, p, f, t in zip(rows, pair_answers, word_answers, totals)
+                    for r, p, f, t in zip(rows, gram_answers, history_answers, totals)
                 ],
                 _ANSWER,
             )
@@ -215,14 +234,15 @@ class _Answers:
 
     def read(self, window: int, column: str, expected: int, kind: type = np.uint32) -> np.ndarray:
         rows = sorted(self.rows.get(window, []), key=lambda r: r["shard"])
-        out = np.frombuffer(b"".join(r[column] for r in rows), kind).astype(np.int64)
+        out = np.frombuffer(b"".join(r[column] for r in rows), kind)
+        out = out.astype(np.int64) if kind is np.uint32 else out
         if len(out) != expected:
             raise RuntimeError("the documents were read in another order than before: score a stored table")
         return out
 
 
 def discounts(n: list[int]) -> np.ndarray:
-    """Factors for counts 0 to DISCOUNTED, from the numbers of pairs seen 1, 2, ... times.
+    """Factors for counts 0 to DISCOUNTED, from the numbers of n-grams seen 1, 2, ... times.
 
     Where Good-Turing estimates don't lie between 0 and 1, as in tiny corpora, half an
     occurrence is taken off instead.
@@ -236,41 +256,56 @@ def discounts(n: list[int]) -> np.ndarray:
     return out
 
 
-def _score(words_folder: str, pairs_folder: str, tokens: int, types: int, starts: int, factor: np.ndarray):
+@dataclass
+class Model:
+    """Where the answers for words and each further order lie, and the discounts of the latter."""
+
+    tokens: int
+    types: int
+    folders: list[str]
+    factors: list[np.ndarray]
+
+    def apply(self, w: Window, answers: list[_Answers]) -> tuple[np.ndarray, ...]:
+        """Of each token: probability alone and by the highest order, count of its n-gram, longer history's hash."""
+        seen = answers[0].read(w.number, "a", len(w.keys))[w.word]
+        single = (seen + 0.5) / (self.tokens + 0.5 * (self.types + 1))
+        p, before = single.copy(), w.keys[w.before]
+        history = before
+        for source, factor in zip(answers[1:], self.factors):
+            g = _grams(w, history, seen)
+            count = source.read(w.number, "a", len(g.one))
+            figures = source.read(w.number, "b", len(g.histories) * (2 + DISCOUNTED), np.float64).reshape(-1, 2 + DISCOUNTED)
+            total = np.maximum(figures[:, 1], 1)
+            freed = figures[:, 2:] @ ((1 - factor[1:]) * np.arange(1, DISCOUNTED + 1)) / total
+            # A history whose followers are all frequent frees nothing: it gives up one occurrence.
+            scale = np.where(freed > 0, 1.0, figures[:, 1] / (figures[:, 1] + 1))
+            weight = np.where(freed > 0, freed, 1 - scale) / (1 - figures[:, 0])
+            own = np.where(count > DISCOUNTED, 1.0, factor[np.minimum(count, DISCOUNTED)])
+            own = scale[g.history] * own * count / total[g.history]
+            p[g.token] = np.where(count > 0, own, weight[g.history] * p[g.token[g.one]])[g.at]
+            seen = np.zeros(len(p), dtype=np.int64)
+            seen[g.token] = count[g.at]
+            history = mix(before + mix(np.where(w.first(), _START, np.roll(history, 1))))
+        return single, p, seen, history
+
+
+def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        words, answers = _Answers(words_folder, task), _Answers(pairs_folder, task)
+        answers = [_Answers(folder, task) for folder in model.folders]
         for w in _windows(batches):
-            count = words.read(w.number, "a", len(w.keys))
-            single = (count + 0.5) / (tokens + 0.5 * (types + 1))
-            codes, at = w.pairs()
-            first, second = np.divmod(codes, len(w.keys))
-            known = _continued(w, count, first)
-            contexts, context = np.unique(first[known], return_inverse=True)
-            seen = answers.read(w.number, "a", int(known.sum()))
-            figures = answers.read(w.number, "b", len(contexts) * (2 + DISCOUNTED), np.int64).reshape(-1, 2 + DISCOUNTED)
-            total = np.where(w.keys[contexts] == _START, starts, count[contexts]).astype(float)
-            freed = figures[:, 2:] @ ((1 - factor[1:]) * np.arange(1, DISCOUNTED + 1)) / np.maximum(total, 1)
-            # A word whose followers are all frequent frees nothing: it gives up one occurrence.
-            scale = np.where(freed > 0, 1.0, total / (total + 1))
-            freed = np.where(freed > 0, freed, 1 - scale)
-            weight = freed / (1 - (figures[:, 1] + 0.5 * figures[:, 0]) / (tokens + 0.5 * (types + 1)))
-            by_word = np.ones(len(w.keys))
-            by_word[contexts] = weight
-            p = by_word[first] * single[second]
-            own = factor[np.minimum(seen, DISCOUNTED)]
-            own[seen > DISCOUNTED] = 1.0
-            p[known] = np.where(seen > 0, scale[context] * own * seen / np.maximum(total[context], 1), p[known])
+            single, p, _, _ = model.apply(w, answers)
+            known = answers[0].read(w.number, "a", len(w.keys))[w.word] > 0
             n = len(w.doc_ids)
             yield pa.record_batch(
                 [
                     w.doc_ids,
                     pa.array(~w.trains),
                     pa.array(np.bincount(w.owner, minlength=n), pa.int64()),
-                    pa.array(np.bincount(w.owner, count[w.word] > 0, n).astype(np.int64)),
-                    pa.array(np.full(n, tokens), pa.int64()),
-                    pa.array(np.bincount(w.owner, np.log10(single)[w.word], n)),
-                    pa.array(np.bincount(w.owner, np.log10(p)[at], n)),
+                    pa.array(np.bincount(w.owner, known, n).astype(np.int64)),
+                    pa.array(np.full(n, model.tokens), pa.int64()),
+                    pa.array(np.bincount(w.owner, np.log10(single), n)),
+                    pa.array(np.bincount(w.owner, np.log10(p), n)),
                 ],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
@@ -278,22 +313,22 @@ def _score(words_folder: str, pairs_folder: str, tokens: int, types: int, starts
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``docs``.
 
     ``docs`` has ``doc_id, text`` and is a stored table, which reads in the same order each time.
     The model learns from the rows where ``held_out`` is false.  Tokens are the words, split at
     ASCII white space and with A-Z lower-cased, and an end after each text; a null text is
     empty.  ``base_score`` is the log10 probability by single words alone, each count raised by
-    a half and one place kept for all unknown words; ``score`` is that of the back-off model.
+    a half and one place kept for all unknown words; ``score`` is that of the back-off
+    model, whose n-grams have up to ``order`` words.
     """
     spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(~held_out, F.lit(True)).alias("trains"), F.col("text").cast("string").alias("text")
     )
-    folder = new_run_dir(spark, "word_pairs")
-    n_docs, starts = texts.agg(F.count("*"), F.count_if("trains")).first()
-    shards = -(-max(1, n_docs) // SHARD_DOCS)
+    folder = new_run_dir(spark, "word_ngrams")
+    shards = -(-max(1, texts.count()) // SHARD_DOCS)
 
     def exchange(ask, count, name: str) -> list[int]:
         answers = texts.mapInArrow(ask, _MESSAGE).groupBy("shard").applyInArrow(count, _ANSWER)
@@ -302,11 +337,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         return [r["n"] for r in totals.groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()]
 
     tokens, types = exchange(_ask_words(shards), _count_words, "words") or (0, 0)
-    pairs = exchange(_ask_pairs(shards, f"{folder}/words"), _count_pairs, "pairs") or [0] * (DISCOUNTED + 1)
-    run = _score(f"{folder}/words", f"{folder}/pairs", tokens, types, starts, discounts(pairs))
+    model = Model(tokens, types, [f"{folder}/words"], [])
+    for n in range(2, order + 1):
+        seen = exchange(_ask_grams(shards, model), _count_grams, f"order_{n}") or [0] * (DISCOUNTED + 1)
+        model = Model(tokens, types, [*model.folders, f"{folder}/order_{n}"], [*model.factors, discounts(seen)])
     return cut_lineage(
         texts.mapInArrow(
-            run,
+            _score(model),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import io
 import math
@@ -80,42 +81,53 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert sum(n for _, n in spans) <= 1024
 
 
-def test_word_pair_model_equals_brute_force(spark, scratch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_back_off_model_equals_brute_force(spark, scratch, order):
     rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).select("doc_id", "text").collect()
     texts = {r.doc_id: r.text for r in rows} | {10_001: None, 10_002: "", 10_003: "THE the unknownword"}
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(3).write.parquet(f"{scratch}/docs")
-    got = katz.score_texts(spark.read.parquet(f"{scratch}/docs"), F.col("doc_id") % 5 == 1).collect()
+    got = katz.score_texts(spark.read.parquet(f"{scratch}/docs"), F.col("doc_id") % 5 == 1, order).collect()
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) + ["END"] for i, t in texts.items()}
-    count, pair, first = Counter(), Counter(), Counter()
+    count, after = Counter(), {}
+    histories = lambda w, n: [tuple((["START"] * n + w)[i : i + n]) for i in range(len(w))]
     for i, w in words.items():
         if i % 5 != 1:
             count.update(w)
-            pair.update(zip(["START"] + w, w))
-            first.update((["START"] + w)[:-1])
+            for n in range(1, order):
+                for h, x in zip(histories(w, n), w):
+                    after.setdefault(h, Counter())[x] += 1
     total = sum(count.values())
     single = lambda w: (count[w] + 0.5) / (total + 0.5 * (len(count) + 1))
-    seen = Counter(pair.values())
-    factor = katz.discounts([seen[r] for r in range(1, katz.DISCOUNTED + 2)])
-    after: dict = {}
-    for (h, w), n in pair.items():
-        after.setdefault(h, {})[w] = n
-
-    def given(h: str, w: str) -> float:
-        if h not in after:
+    factors = {}
+    for n in range(1, order):
+        seen = Counter(c for h, followers in after.items() if len(h) == n for c in followers.values())
+        factors[n] = katz.discounts([seen[r] for r in range(1, katz.DISCOUNTED + 2)])
+
+    @functools.cache
+    def left(h: tuple) -> tuple[float, float]:
+        factor, all_of = factors[len(h)], sum(after[h].values())
+        freed = sum((1 - factor[n]) * n for n in after[h].values() if n <= katz.DISCOUNTED) / all_of
+        scale = 1.0 if freed > 0 else all_of / (all_of + 1)
+        return scale / all_of, (freed or 1 - scale) / (1 - sum(given(h[1:], w) for w in after[h]))
+
+    def given(h: tuple, w: str) -> float:
+        if not h:
             return single(w)
-        freed = sum((1 - factor[n]) * n for n in after[h].values() if n <= katz.DISCOUNTED) / first[h]
-        scale = 1.0 if freed > 0 else first[h] / (first[h] + 1)
+        if h not in after:
+            return given(h[1:], w)
+        share, weight = left(h)
         if n := after[h].get(w):
-            return scale * (factor[n] if n <= katz.DISCOUNTED else 1) * n / first[h]
-        return (freed or 1 - scale) * single(w) / (1 - sum(map(single, after[h])))
+            return share * (factors[len(h)][n] if n <= katz.DISCOUNTED else 1) * n
+        return weight * given(h[1:], w)
 
-    assert sum(given("the", w) for w in count) + given("the", "unknown") == pytest.approx(1)
+    usual = max((h for h in after if len(h) == order - 1), key=lambda h: len(after[h]))
+    assert sum(given(usual, w) for w in count) + given(usual, "unknown") == pytest.approx(1)
     assert len(got) == len(texts)
     for r in got:
         w = words[r.doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 5 == 1, len(w), sum(count[x] > 0 for x in w), total)
         assert r.base_score == pytest.approx(sum(math.log10(single(x)) for x in w))
-        assert r.score == pytest.approx(sum(math.log10(given(h, x)) for h, x in zip(["START"] + w, w)))
+        assert r.score == pytest.approx(sum(math.log10(given(h, x)) for h, x in zip(histories(w, order - 1), w)))
 
 
 def test_byte_model_sums_to_one_and_rejects_junk(spark):

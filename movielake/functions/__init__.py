@@ -1,52 +1,2 @@
 """Column expressions. Every function maps Columns to a Column built from Spark SQL functions,
 so it stays inside whole-stage code generation and needs no Python on the executors."""
-
-from movielake.functions.columns import (
-    canonical_title,
-    cast_id,
-    date_parts,
-    day_and_hour,
-    day_key,
-    day_of_week,
-    day_span,
-    doc_id_from_link,
-    epoch_to_timestamp,
-    hour_start_utc,
-    iso_week,
-    join_words,
-    json_field,
-    normalize_keyword,
-    normalize_tag,
-    parse_release_date,
-    shift_days,
-    strict_date,
-    to_json_line,
-    utc_date_of_seconds,
-    utc_date_of_ts,
-    utc_hour_of_seconds,
-)
-
-__all__ = [
-    "canonical_title",
-    "cast_id",
-    "date_parts",
-    "day_and_hour",
-    "day_key",
-    "day_of_week",
-    "day_span",
-    "doc_id_from_link",
-    "epoch_to_timestamp",
-    "hour_start_utc",
-    "iso_week",
-    "join_words",
-    "json_field",
-    "normalize_keyword",
-    "normalize_tag",
-    "parse_release_date",
-    "shift_days",
-    "strict_date",
-    "to_json_line",
-    "utc_date_of_seconds",
-    "utc_date_of_ts",
-    "utc_hour_of_seconds",
-]

@@ -133,8 +133,8 @@ def json_field(c: Column | str, path: str) -> Column:
 
 
 def to_json_line(c: Column | str) -> Column:
-    """Serialise a struct onto one line of JSON."""
-    return F.to_json(_col(c))
+    """Serialise a struct onto one line of JSON, NULL fields included."""
+    return F.to_json(_col(c), {"ignoreNullFields": "false"})
 
 
 def normalize_keyword(c: Column | str) -> Column:

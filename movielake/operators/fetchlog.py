@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from movielake.functions.columns import utc_date_of_ts
+from movielake.functions.json_text import has_integer, is_json_object, read_object
 from movielake.schemas import DOCUMENT, RESPONSE_LOG
 
 RETRYABLE = (429,)
 # Seconds between calls to the metadata API (it allows 40 requests per 10 seconds).
 DEFAULT_MIN_DELAY = 0.35
-INTEGER_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def filter_successful(log: DataFrame) -> DataFrame:
@@ -174,25 +174,17 @@ def new_export_ids(export: DataFrame, docs: DataFrame, log: DataFrame) -> DataFr
 def parse_response_bodies(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Successful bodies parsed into typed documents, and the unusable ones with a reason.
 
-    A body is usable when it is one JSON object whose ``id`` is a JSON integer.  Each body is
-    parsed once into a VARIANT; the document columns are then read from it by name (unknown
-    fields ignored, absent fields NULL, numbers cast to the column types).  Unusable rows are
-    returned as ``(tmdb_id, ts, reason)`` with reason ``invalid_json`` or ``no_id``.
+    A body is usable when it is one valid JSON object whose ``id`` is an integer; white space
+    around it doesn't matter.  The document columns are read by name, as ``read_object`` says.
+    Unusable rows are returned as ``(tmdb_id, ts, reason)`` with reason ``invalid_json`` or
+    ``no_id``.
     """
-    ok = filter_successful(log).select("tmdb_id", "ts", "content")
-    v = F.try_parse_json("content")
-    parsed = ok.select("tmdb_id", "ts", "content", v.alias("v"))
-    is_object = F.col("v").isNotNull() & F.ltrim(F.col("content")).startswith("{")
-    id_type = F.schema_of_variant(F.variant_get("v", "$.id", "variant"))
-    reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("invalid_json"))
-        .when(~F.coalesce(id_type.isin(*INTEGER_JSON_TYPES), F.lit(False)), F.lit("no_id"))
-    )
-    classified = parsed.withColumn("reason", reason)
-    doc = F.try_variant_get("v", "$", DOCUMENT.simpleString())
-    good = classified.where(F.col("reason").isNull()).select("tmdb_id", "ts", doc.alias("d"))
+    body = F.col("content")
+    reason = F.when(~is_json_object(body), "invalid_json").when(~has_integer(body, "id"), "no_id")
+    classified = filter_successful(log).select("tmdb_id", "ts", "content", reason.alias("reason"))
+    good = classified.where("reason IS NULL").select("tmdb_id", "ts", read_object(body, DOCUMENT).alias("d"))
     documents = good.select("tmdb_id", "ts", *[F.col(f"d.{c}").alias(c) for c in DOCUMENT.fieldNames()])
-    rejected = classified.where(F.col("reason").isNotNull()).select("tmdb_id", "ts", "reason")
+    rejected = classified.where("reason IS NOT NULL").select("tmdb_id", "ts", "reason")
     return documents, rejected
 
 

@@ -20,6 +20,8 @@ snapshot rows through unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,16 @@ def upsert_snapshot(current: DataFrame, changes: DataFrame, dedupe_current: bool
     return kept.unionByName(chg.distinct())
 
 
-def _order_key(version: Column) -> Column:
-    """Sort key whose minimum is the row to keep for an id."""
+def snapshot_columns(*frames: DataFrame) -> list[str]:
+    """Columns of a snapshot made from ``frames``: the declared document columns, the fields that
+    any frame adds to them in order of appearance, and the version day."""
+    known = {*DOCUMENT_COLUMNS, VERSION}
+    added = dict.fromkeys(c for df in frames for c in df.columns if c not in known)
+    return [*DOCUMENT_COLUMNS, *added, VERSION]
+
+
+def _order_key(version: Column, columns: list[str]) -> Column:
+    """Sort key whose minimum is the row to keep for an id; ``columns`` are those of a document."""
     vote, pop, title = F.col("vote_count"), F.col("popularity"), F.col("title")
     return F.struct(
         F.coalesce(-F.unix_date(version).cast("long"), F.lit(_OLDEST)).alias("v"),
@@ -60,22 +70,26 @@ def _order_key(version: Column) -> Column:
         (-pop).alias("pop"),
         title.isNull().alias("title_missing"),
         title.alias("title"),
-        F.xxhash64(*[F.col(c) for c in DOCUMENT_COLUMNS]).alias("h"),
+        # Null columns leave the hash as it is, so fields added later don't change a choice.
+        F.xxhash64(*[F.col(c) for c in columns]).alias("h"),
     )
 
 
-def versioned(df: DataFrame, version: Column | None) -> DataFrame:
-    """Document rows with an id and their version day (NULL: older than any change)."""
+def versioned(df: DataFrame, version: Column | None, added: Iterable[str] = ()) -> DataFrame:
+    """Document rows with an id and their version day (NULL: older than any change), with the
+    ``added`` fields that ``df`` has beyond the declared ones."""
     v = version if version is not None else F.lit(None).cast("date")
-    return df.where(F.col("id").isNotNull()).select(*DOCUMENT_COLUMNS, v.cast("date").alias(VERSION))
+    own = [c for c in added if c in df.columns]
+    return df.where(F.col("id").isNotNull()).select(*DOCUMENT_COLUMNS, *own, v.cast("date").alias(VERSION))
 
 
 def pick_latest(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
     """One row per id (and ``group``) from versioned candidates: the minimum of the order key."""
     keys = (group or []) + ["id"]
-    value_cols = [c for c in DOCUMENT_COLUMNS + [VERSION] if c not in keys]
+    columns = snapshot_columns(candidates)
+    value_cols = [c for c in columns if c not in keys]
     best = candidates.groupBy(*keys).agg(
-        F.min_by(F.struct(*value_cols), _order_key(F.col(VERSION))).alias("b")
+        F.min_by(F.struct(*value_cols), _order_key(F.col(VERSION), columns[:-1])).alias("b")
     )
     return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in value_cols])
 
@@ -84,12 +98,14 @@ def upsert_latest(
     current: DataFrame | None,
     changes: DataFrame | None,
     day_col: str = "day",
+    added: Iterable[str] = (),
 ) -> DataFrame:
     """Newest version of every id across the snapshot and the changes.
 
-    ``current`` may already carry ``version_day`` (a snapshot this function produced); otherwise
-    its rows count as older than any change.  Change rows are versioned by ``day_col``.  Output:
-    the document columns and ``version_day``, one row per id.
+    ``current`` may already carry ``version_day`` (a snapshot this function produced) and then
+    keeps all its columns; otherwise its rows count as older than any change.  Change rows are
+    versioned by ``day_col``.  Output: the document columns, the ``added`` fields and
+    ``version_day``, one row per id.  A field that the kept row's source lacks is NULL.
 
     Only ids named by a change or repeated in the snapshot can have several candidates.  Those
     ids are found with a shuffle of ids alone; when they are few enough to broadcast, the other
@@ -101,19 +117,22 @@ def upsert_latest(
         raise ValueError("upsert_latest needs a snapshot or changes")
     cur = None
     if current is not None:
-        cur = versioned(current, F.col(VERSION) if VERSION in current.columns else None)
-    chg = versioned(changes, F.col(day_col)) if changes is not None else None
+        stored = VERSION in current.columns
+        cur = versioned(current, F.col(VERSION) if stored else None, snapshot_columns(current)[len(DOCUMENT_COLUMNS) : -1] if stored else added)
+    chg = versioned(changes, F.col(day_col), added) if changes is not None else None
     if cur is None or chg is None:
-        return pick_latest(cur if chg is None else chg).select(*DOCUMENT_COLUMNS, VERSION)
+        only = cur if chg is None else chg
+        return pick_latest(only).select(*snapshot_columns(only))
+    columns = snapshot_columns(cur, chg)
     repeated = cur.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
     touched = chg.select("id").unionByName(repeated).distinct()
     if not fits_broadcast(touched):
-        return pick_latest(cur.unionByName(chg)).select(*DOCUMENT_COLUMNS, VERSION)
+        return pick_latest(cur.unionByName(chg, allowMissingColumns=True)).select(*columns)
     ids = F.broadcast(touched)
     untouched = cur.join(ids, "id", "left_anti")
     hit = cur.join(ids, "id", "left_semi")
-    merged = pick_latest(hit.unionByName(chg)).select(*DOCUMENT_COLUMNS, VERSION)
-    return untouched.select(*DOCUMENT_COLUMNS, VERSION).unionByName(merged)
+    merged = pick_latest(hit.unionByName(chg, allowMissingColumns=True)).select(*columns)
+    return merged.unionByName(untouched, allowMissingColumns=True)
 
 
 def change_audit(current: DataFrame, changes: DataFrame, day_col: str = "day") -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.functions.columns import utc_date_of_ts
+from movielake.functions.columns import day_key, utc_date_of_ts
 from movielake.operators import approx as ap
 from movielake.operators import fetchlog as fl
 from movielake.plans.common import output_dir, publish, tables

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from movielake.functions.json_text import has_integer, is_json_object, object_fields, read_object
 from movielake.operators import snapshot as sn
 from movielake.operators.relational import join_skew_safe
 from movielake.plans.common import output_dir, tables
-from movielake.schemas import DOCUMENT
+from movielake.schemas import ADDED_FIELDS, DOCUMENT
 from movielake.sources.sinks import is_complete, version_path
-from movielake.sources.tables import list_dir, path_exists, read_json_prefix, read_table, table_path
+from movielake.sources.tables import list_dir, path_exists, read_change_lines, read_json_prefix, read_table, table_path
 
 
 def _days(changes: DataFrame, days: Iterable[_dt.date | str] | None) -> DataFrame:
@@ -100,12 +101,12 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     base = spark.read.parquet(base_path)
     if not deltas:
         return base
-    delta = spark.read.parquet(*deltas)
+    delta = spark.read.option("mergeSchema", True).parquet(*deltas)
     ids = delta.select("id").distinct()
     untouched = join_skew_safe(base, ids, "id", "left_anti")
     touched = join_skew_safe(base, ids, "id", "left_semi")
-    merged = sn.pick_latest(touched.unionByName(delta)).select(*DOCUMENT.fieldNames(), sn.VERSION)
-    return untouched.unionByName(merged)
+    merged = sn.pick_latest(touched.unionByName(delta, allowMissingColumns=True))
+    return merged.select(*sn.snapshot_columns(base, delta)).unionByName(untouched, allowMissingColumns=True)
 
 
 def _next_version_path(spark: SparkSession, store: str, kind: str) -> str:
@@ -119,9 +120,13 @@ def refresh_store(
     changes: DataFrame | None,
     initial: DataFrame | None = None,
     compact_every: int = COMPACT_EVERY,
+    added: Iterable[str] = (),
 ) -> DataFrame:
     """Apply ``changes`` to the snapshot store and return the current snapshot.
 
+    ``added`` names fields of ``changes`` to keep beyond the declared document columns; the
+    snapshot has them from then on.
+
     The current snapshot is read from ``store`` (newest base and later deltas), else ``initial``.
     - snapshot and changes: the changes, reduced to one row per id, are written as a new delta
       version -- work in proportion to the changes, not the snapshot; every ``compact_every``-th
@@ -144,10 +149,11 @@ def refresh_store(
     last_base = max((no for no, kind, _ in versions if kind == BASE), default=None)
     deltas_since = sum(1 for no, kind, _ in versions if kind == DELTA and last_base is not None and no > last_base)
     if stored is None or deltas_since + 1 >= compact_every:
-        merged = sn.upsert_latest(current, changes)
+        merged = sn.upsert_latest(current, changes, added=added)
         merged.write.mode("errorifexists").parquet(_next_version_path(spark, store, BASE))
     else:
-        delta = sn.pick_latest(sn.versioned(changes, F.col("day"))).select(*DOCUMENT.fieldNames(), sn.VERSION)
+        latest = sn.pick_latest(sn.versioned(changes, F.col("day"), added))
+        delta = latest.select(*sn.snapshot_columns(latest))
         delta.write.mode("errorifexists").parquet(_next_version_path(spark, store, DELTA))
     return read_store(spark, store)
 
@@ -192,3 +198,42 @@ def refresh_from_files(
     schema = T.StructType(DOCUMENT.fields + [T.StructField("day", T.DateType())])
     changes = read_json_prefix(spark, changes_root, prefix, schema) if path_exists(spark, changes_root) else None
     return refresh_store(spark, store, changes, initial)
+
+
+def merge_change_files(
+    spark: SparkSession,
+    source_dir: str,
+    changes_root: str,
+    day: _dt.date | str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Merge changeset files ``<changes_root>/day=YYYY-MM-DD/`` into the snapshot, keeping every
+    field that they carry.
+
+    The files hold one JSON document a line.  A line counts when it is one valid JSON object with
+    an integer ``id``.  Fields are read by name.  Those that the snapshot doesn't have become new
+    columns: ``ADDED_FIELDS`` with their declared types, columns already stored with the stored
+    type, all others with the type found in the files, in alphabetical order.  A document from a
+    source without a field has NULL there, also where an older version had a value.
+
+    The merge is ``refresh_store``: days can come in any order, at once or again.  The store
+    starts from ``movie_docs`` in ``source_dir`` if it holds no version yet.
+    """
+    store = output_dir(spark, "merged_files", store)
+    initial = _optional_table(spark, source_dir, "movie_docs")
+    stored = read_store(spark, store)
+    schema = T.StructType([*DOCUMENT.fields, *ADDED_FIELDS.fields])
+    if stored is not None:
+        schema = T.StructType(schema.fields + [f for f in stored.schema if f.name not in {*schema.fieldNames(), sn.VERSION}])
+    lines = read_change_lines(spark, changes_root, day)
+    changes = None
+    if lines is not None:
+        usable = lines.where(is_json_object(F.col("line")) & has_integer(F.col("line"), "id"))
+        taken = {name.lower() for name in (*schema.fieldNames(), "day", sn.VERSION)}
+        found = [f for f in object_fields(usable, "line") if f.name.lower() not in taken]
+        schema = T.StructType(schema.fields + found)
+        changes = usable.select("day", read_object(F.col("line"), schema).alias("d")).select("day", "d.*")
+    added = [name for name in schema.fieldNames() if name not in DOCUMENT.fieldNames()]
+    merged = refresh_store(spark, store, changes, initial, added=added)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in merged.columns}
+    return merged.withColumns(missing).select(*schema.fieldNames(), sn.VERSION)

@@ -62,6 +62,19 @@ DOCUMENT = T.StructType(
 
 DOCUMENT_COLUMNS: list[str] = DOCUMENT.fieldNames()
 
+# Fields that the API adds to documents in changeset files; the first snapshots lack them.
+ADDED_FIELDS = T.StructType(
+    [
+        T.StructField("original_title", T.StringType()),
+        T.StructField("imdb_id", T.StringType()),
+        T.StructField("adult", T.BooleanType()),
+        T.StructField(
+            "genres",
+            T.ArrayType(T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])),
+        ),
+    ]
+)
+
 # Raw catalog files: every value is text until typed.
 FILMS_CSV = "movieId string, title string, genres string"
 LINKS_CSV = "movieId string, imdbId string, tmdbId string"

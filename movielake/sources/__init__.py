@@ -1,41 +1 @@
 """Reading and writing tables: CSV, JSON lines, Parquet, id lists and versioned snapshots."""
-
-from movielake.sources.sinks import (
-    latest_version_path,
-    snapshot_versions,
-    write_csv,
-    write_id_list,
-    write_new_version,
-    write_parquet,
-    write_partitioned,
-)
-from movielake.sources.tables import (
-    SOURCE_TABLES,
-    read_csv,
-    read_csv_headerless,
-    read_id_export,
-    read_json_prefix,
-    read_parquet,
-    read_partitioned,
-    read_table,
-    read_tables,
-)
-
-__all__ = [
-    "SOURCE_TABLES",
-    "latest_version_path",
-    "read_csv",
-    "read_csv_headerless",
-    "read_id_export",
-    "read_json_prefix",
-    "read_parquet",
-    "read_partitioned",
-    "read_table",
-    "read_tables",
-    "snapshot_versions",
-    "write_csv",
-    "write_id_list",
-    "write_new_version",
-    "write_parquet",
-    "write_partitioned",
-]

@@ -7,9 +7,11 @@ only those two columns.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -26,6 +28,8 @@ SOURCE_TABLES = (
     "fetch_log",
     "change_feed",
     "id_export",
+    "api_responses",
+    "change_lines",
 )
 
 
@@ -81,8 +85,9 @@ def read_csv(
 def read_csv_headerless(
     spark: SparkSession, path: str, names: list[str] | None = None
 ) -> DataFrame:
-    """CSV without a header line: every line is data; columns are ``_c0..`` or ``names``."""
-    df = spark.read.option("header", False).csv(path)
+    """CSV without a header line: every line is data; columns are ``_c0..`` or ``names``.
+    Quoted fields may hold commas and doubled double quotes."""
+    df = spark.read.option("header", False).option("escape", '"').csv(path)
     return df.toDF(*names) if names else df
 
 
@@ -109,6 +114,19 @@ def read_json_prefix(
         raise
 
 
+def read_change_lines(spark: SparkSession, root: str, day: _dt.date | str | None = None) -> DataFrame | None:
+    """Text lines of changeset files ``<root>/day=YYYY-MM-DD/``, of one day or all, as
+    ``(line, day)``; ``None`` when there is no such file."""
+    folder = f"day={day or '*'}"
+    try:
+        found = spark.read.option("basePath", root).text(f"{root.rstrip('/')}/{folder}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return found.select(F.col("value").alias("line"), F.col("day").cast("date").alias("day"))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table."""
     return spark.read.parquet(path)

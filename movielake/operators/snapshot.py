@@ -120,9 +120,9 @@ def upsert_latest(
         stored = VERSION in current.columns
         cur = versioned(current, F.col(VERSION) if stored else None, snapshot_columns(current)[len(DOCUMENT_COLUMNS) : -1] if stored else added)
     chg = versioned(changes, F.col(day_col), added) if changes is not None else None
-    if cur is None or chg is None:
-        only = cur if chg is None else chg
-        return pick_latest(only).select(*snapshot_columns(only))
+    if cur is None:
+        return pick_latest(chg).select(*snapshot_columns(chg))
+    chg = cur.limit(0) if chg is None else chg
     columns = snapshot_columns(cur, chg)
     repeated = cur.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
     touched = chg.select("id").unionByName(repeated).distinct()

@@ -68,6 +68,9 @@ def test_headerless_ids_and_id_export(spark, scratch):
     sinks.write_id_list(ids, os.path.join(scratch, "ids"))
     back = tables.read_csv_headerless(spark, os.path.join(scratch, "ids"), ["id"])
     assert sorted(int(r.id) for r in back.collect()) == [5, 6, 7]
+    with open(os.path.join(scratch, "quoted.csv"), "w", encoding="utf-8") as fh:
+        fh.write('1,"A ""quoted"", title"\n')  # a made-up title
+    assert tuple(tables.read_csv_headerless(spark, os.path.join(scratch, "quoted.csv")).first()) == ("1", 'A "quoted", title')
     # A made-up gzipped export with extra fields per line.
     path = os.path.join(scratch, "export.json.gz")
     with gzip.open(path, "wt", encoding="utf-8") as fh:
@@ -99,7 +102,7 @@ def test_json_and_day_helpers(spark):
                                "body string, lo date, hi date, epoch string")
     row = df.select(
         c.json_field("body", "$.id").alias("id"),
-        c.to_json_line(F.struct(F.lit(1).alias("a"))).alias("line"),
+        c.to_json_line(F.struct(F.lit(1).alias("a"), F.lit(None).cast("int").alias("b"))).alias("line"),
         c.day_span("lo", "hi").alias("span"),
         c.shift_days("lo", -1).alias("prev"),
         c.day_key("hi").alias("key"),
@@ -107,5 +110,5 @@ def test_json_and_day_helpers(spark):
         F.unix_seconds(c.epoch_to_timestamp("epoch")).alias("secs"),
         *[x.alias(n) for x, n in zip(c.day_and_hour(F.col("epoch").cast("long")), ("day", "hour"))],
     ).first()
-    assert (row.id, row.line, row.span, row.prev, row.key, row.cid) == ("7", '{"a":1}', 3, dt.date(2024, 2, 29), "2024-03-03", 12)
+    assert (row.id, row.line, row.span, row.prev, row.key, row.cid) == ("7", '{"a":1,"b":null}', 3, dt.date(2024, 2, 29), "2024-03-03", 12)
     assert (row.secs, row.day, row.hour) == (1456790399, 29, 23)

@@ -13,10 +13,10 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movielake.functions.columns import utc_date_of_ts
+from movielake.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date_of_ts
 from movielake.functions.json_text import has_integer, is_json_object, read_object
 from movielake.schemas import DOCUMENT, RESPONSE_LOG
 
@@ -159,6 +159,42 @@ def pending_fetch_ids(pages: DataFrame, log: DataFrame) -> DataFrame:
     return joined.where(pending).select("feed_day", "id")
 
 
+def fetch_delays(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """How long each changed document waited for a successful fetch, and the failures before it.
+
+    One row per feed day and changed id: ``fetched_at``, the first successful fetch from the day's
+    start (00:00 UTC) on; ``delay_hours`` from there; ``n_failed``, the id's failed fetches between
+    the two, or up to the log's end where there was no success.
+
+    Changes begin at midnight, so the log is first reduced to one row per id and day.  The next
+    success is then found in a window that is as long as an id's days, not its fetches.
+    """
+    log = with_day(log.withColumnRenamed("tmdb_id", "id"))
+    succeeded = log.where("http_status = 200").groupBy("id", "day").agg(F.min("ts").alias("first_ok"))
+    failed = log.where("http_status <> 200").select("id", "day", "ts").join(succeeded, ["id", "day"], "left")
+    failed = failed.groupBy("id", "day").agg(F.count("*").alias("failures"), F.count_if(F.col("ts") < F.col("first_ok")).alias("before_ok"))
+    changed = changed_ids(pages).select("id", F.col("feed_day").alias("day"), F.lit(True).alias("changed"))
+    parts = changed.unionByName(succeeded, True).unionByName(failed, True)
+    days = parts.groupBy("id", "day").agg(*[F.max(c).alias(c) for c in ("changed", "first_ok", "failures", "before_ok")])
+
+    by_day = Window.partitionBy("id").orderBy("day")
+    earlier = F.coalesce(F.sum("failures").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = days.withColumn("earlier", earlier)
+    success = F.when(F.col("first_ok").isNotNull(), F.struct("first_ok", (F.col("earlier") + F.coalesce("before_ok", F.lit(0))).alias("failures")))
+    following = by_day.rowsBetween(0, Window.unboundedFollowing)
+    found = counted.select(
+        "id", "day", "changed", "earlier", F.min(success).over(following).alias("ok"), F.coalesce(F.sum("failures").over(following), F.lit(0)).alias("later")
+    )
+    start = F.unix_date("day").cast("long") * MICROS_PER_DAY
+    return found.where("changed").select(
+        F.col("day").alias("feed_day"),
+        "id",
+        F.col("ok.first_ok").alias("fetched_at"),
+        ((F.unix_micros("ok.first_ok") - start) / MICROS_PER_HOUR).alias("delay_hours"),
+        F.when(F.col("ok").isNull(), F.col("later")).otherwise(F.col("ok.failures") - F.col("earlier")).alias("n_failed"),
+    )
+
+
 def export_ids(export: DataFrame) -> DataFrame:
     """Distinct non-NULL ids of the full id export."""
     return export.select("id").where(F.col("id").isNotNull()).distinct()

@@ -9,7 +9,7 @@ shuffles on (group, value) and so spreads a hot group across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from movielake.functions.columns import (
@@ -292,3 +292,47 @@ def keyword_postings(docs: DataFrame) -> DataFrame:
     return document_keywords(docs).groupBy("keyword", F.col("id").alias("tmdb_id")).agg(
         F.count(F.lit(1)).alias("n_entries")
     )
+
+
+def rating_feature_report(movies: DataFrame, ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """How catalog ratings go with outside votes, budget and revenue, per genre and release decade.
+
+    ``movies`` are rows of the movie dimension; those without ratings don't count.  Totals have a
+    NULL: no genre stands for all movies, each counted once, also those without genres; no decade
+    for all years, also unknown ones.  Each ``*_corr`` is the correlation over movies of their mean
+    rating with the outside figure, where that is known; NULL with under two different values.
+
+    Ratings are reduced per movie first, and one grouping gives all the totals.
+    """
+    rated_movies = movies.join(per_movie_totals(ratings).withColumnRenamed("movie_id", "ml_movie_id"), "ml_movie_id")
+    genres = movie_genres(films).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    tagged = rated_movies.join(genres, F.col("ml_movie_id") == F.col("movie_id"), "left")
+    everything = F.array(F.lit(None).cast("string"))
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int")
+    figures = {
+        "vote": F.when(F.col("vote_count") > 0, F.col("vote_average")),
+        "budget": F.when(F.col("budget") > 0, F.col("budget").cast("double")),
+        "revenue": F.when(F.col("revenue") > 0, F.col("revenue").cast("double")),
+    }
+    rows = tagged.select(
+        F.explode(F.concat(everything, F.coalesce("genres", F.array().cast("array<string>")))).alias("genre"),
+        decade.alias("decade"),
+        "n",
+        "s",
+        (F.col("s") / F.col("n")).alias("mean"),
+        *[c.alias(name) for name, c in figures.items()],
+    )
+
+    def correlation(name: str) -> Column:
+        x, y = F.col(name), F.when(F.col(name).isNotNull(), F.col("mean"))
+        value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), value).alias(f"{name}_corr")
+
+    grouped = rows.groupingSets([["genre", "decade"], ["genre"]], "genre", "decade").agg(
+        F.grouping("decade").alias("all_years"),
+        F.count("*").alias("n_movies"),
+        F.sum("n").alias("n_ratings"),
+        (F.sum("s") / F.sum("n")).alias("avg_rating"),
+        *[correlation(name) for name in figures],
+    )
+    return grouped.where("all_years = 1 OR decade IS NOT NULL").drop("all_years")

@@ -20,6 +20,7 @@ snapshot rows through unchanged.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -169,6 +170,50 @@ def change_audit(current: DataFrame, changes: DataFrame, day_col: str = "day") -
     )
 
 
+def document_history(current: DataFrame, changes: DataFrame, day_col: str = "day") -> DataFrame:
+    """All versions of every document with the days on which each was valid.
+
+    An id's versions are its newest snapshot row, then for each changeset day the row that
+    ``upsert_latest`` would keep of that day.  A version that differs from the one before in no
+    document column is left out (NULL equals NULL).  ``valid_from`` is the version's day, NULL for
+    snapshot rows; ``valid_to`` is the next version's day, exclusive, NULL for the last.
+
+    Documents that never changed have one version.  When the ids of the others fit a broadcast,
+    only those are brought together by id.
+    """
+    chg = versioned(changes, F.col(day_col))
+    ids = chg.select("id").distinct()
+    snap = upsert_latest(current.drop(VERSION), None).withColumn(VERSION, F.lit(None).cast("date"))
+    unchanged = None
+    if fits_broadcast(ids):
+        unchanged = snap.join(F.broadcast(ids), "id", "left_anti")
+        snap = snap.join(F.broadcast(ids), "id", "left_semi")
+    # Rows with the same id are already together for both the daily choice and the window.
+    days = pick_latest(snap.unionByName(chg).repartition("id"), group=[VERSION])
+    w = Window.partitionBy("id").orderBy(F.col(VERSION).asc_nulls_first())
+    doc = F.struct(*DOCUMENT_COLUMNS)
+    distinct = days.select("id", VERSION, doc.alias("d"), F.lag(doc).over(w).alias("before"))
+    distinct = distinct.where(F.col("before").isNull() | ~F.col("d").eqNullSafe(F.col("before")))
+    columns = [c for c in DOCUMENT_COLUMNS if c != "id"]
+    history = distinct.select(
+        "id",
+        F.row_number().over(w).cast("int").alias("version"),
+        F.col(VERSION).alias("valid_from"),
+        F.lead(VERSION).over(w).alias("valid_to"),
+        *[F.col(f"d.{c}").alias(c) for c in columns],
+    )
+    if unchanged is None:
+        return history
+    never = F.lit(None).cast("date")
+    return history.unionByName(unchanged.select("id", F.lit(1).alias("version"), never.alias("valid_from"), never.alias("valid_to"), *columns))
+
+
+def documents_as_of(history: DataFrame, day: _dt.date) -> DataFrame:
+    """The documents of a history as they were at the end of ``day``."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day))
+    return history.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day)))).select(*DOCUMENT_COLUMNS)
+
+
 def changeset_profile(changes: DataFrame, day_col: str = "day") -> DataFrame:
     """Per changeset day: rows, rows without id, distinct ids, latest arrival time and the
     document columns that are NULL in every row with an id (sorted)."""

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from movielake.operators import approx as ap
 from movielake.operators import graph as gr
+from movielake.operators import links as ln
 from movielake.operators import model as m
 from movielake.operators import ratings as r
 from movielake.operators import recommend as rec
 from movielake.operators import similarity as sim
+from movielake.operators import snapshot as sn
 from movielake.plans.common import output_dir, publish, tables
 
 
@@ -182,3 +184,16 @@ def keyword_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyword-to-document postings of the document snapshot."""
     (docs,) = tables(spark, source_dir, "movie_docs")
     return r.keyword_postings(docs)
+
+
+def rating_feature_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings against outside votes, budget and revenue, per genre and decade with totals."""
+    ratings, films, links, docs = tables(spark, source_dir, "ratings", "films", "film_links", "movie_docs")
+    return r.rating_feature_report(m.build_movies(links, sn.upsert_latest(docs, None), films), ratings, films)
+
+
+def repair_links(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A link for every catalog movie, missing and broken ones found by title and year; written to
+    ``<out>/links``."""
+    films, links, docs = tables(spark, source_dir, "films", "film_links", "movie_docs")
+    return publish(ln.repair_links(films, links, docs), f"{output_dir(spark, 'repair_links', out_dir)}/links")

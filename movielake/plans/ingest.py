@@ -68,6 +68,12 @@ def pending_fetch_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return fl.pending_fetch_ids(pages, log)
 
 
+def fetch_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per changed document, the time until a successful fetch and the failures before it."""
+    pages, log = tables(spark, source_dir, "change_feed", "fetch_log")
+    return fl.fetch_delays(pages, log)
+
+
 def changed_ids(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ids changed per feed day; each day's ids are also written as a headerless id list under
     ``<out>/lists/feed_day=YYYY-MM-DD/``."""

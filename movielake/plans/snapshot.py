@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from movielake.functions.json_text import has_integer, is_json_object, object_fields, read_object
 from movielake.operators import snapshot as sn
 from movielake.operators.relational import join_skew_safe
-from movielake.plans.common import output_dir, tables
+from movielake.plans.common import output_dir, publish, tables
 from movielake.schemas import ADDED_FIELDS, DOCUMENT
 from movielake.sources.sinks import is_complete, version_path
 from movielake.sources.tables import list_dir, path_exists, read_change_lines, read_json_prefix, read_table, table_path
@@ -56,6 +56,12 @@ def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return sn.change_audit(docs, changes)
 
 
+def document_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All versions of every document with their validity periods, written to ``<out>/history``."""
+    docs, changes = tables(spark, source_dir, "movie_docs", "doc_changes")
+    return publish(sn.document_history(docs, changes), f"{output_dir(spark, 'document_history', out_dir)}/history")
+
+
 def changeset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per changeset day: size, corrupt lines, distinct ids and fields missing all day."""
     (changes,) = tables(spark, source_dir, "doc_changes")

@@ -21,6 +21,7 @@ CASES = [
     (ingest.newest_response_per_day, "newest_response_per_day.sql"),
     (ingest.fetch_retry_ids, "fetch_retry_ids.sql"),
     (ingest.changed_ids, "changed_ids.sql"),
+    (ingest.fetch_delays, "fetch_delays.sql"),
     (ingest.pending_fetch_ids, "pending_fetch_ids.sql"),
     (ingest.extract_export_ids, "export_ids.sql"),
     (ingest.new_export_ids, "new_export_ids.sql"),
@@ -136,3 +137,15 @@ def test_first_collection_logs_each_id_once_and_exports_successes(spark, scratch
         assert sorted((r.tmdb_id, r.http_status) for r in rows) == [(1, 200), (3, 200), (4, 500), (5, 404)]
         assert {r.tmdb_id for r in rows if r.export_day} == {1, 3}
         assert sorted(_lines(f"{scratch}/lake/changes/day=2024-03-01")) == ['{"id": 1}', "{broken"]
+
+
+def test_delay_counts_failures_up_to_the_success(spark):
+    """Made-up log: failures before, at the time of and after a success, and a fetch at midnight."""
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+    log = [(1, 500, at(1, 9)), (1, 500, at(2, 1)), (1, 404, at(2, 1)), (1, 200, at(3, 6)), (1, 500, at(3, 5)), (1, 500, at(3, 6)), (1, 500, at(4, 0)),
+           (1, 429, at(5, 1)), (2, 200, at(2, 0)), (2, 200, at(2, 3))]
+    log = spark.createDataFrame([(*row, None) for row in log], fl.RESPONSE_LOG)
+    pages = spark.createDataFrame([(dt.date(2024, 3, d), [(i,) for i in ids]) for d, ids in {2: [1, 2, 1, None], 3: [1, 3], 4: [1]}.items()],
+                                  "feed_day date, results array<struct<id: long>>")
+    got = {(r.feed_day.day, r.id): (r.delay_hours, r.n_failed) for r in fl.fetch_delays(pages, log).collect()}
+    assert got == {(2, 1): (30.0, 3), (2, 2): (0.0, 0), (3, 1): (6.0, 1), (3, 3): (None, 0), (4, 1): (None, 2)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from movielake.operators import snapshot as sn
 from movielake.plans import snapshot
+from movielake.schemas import DOCUMENT
 from tests.compare import assert_same_rows, spark_rows, sql_text
 from tests.conftest import data_dir, duck
 
@@ -18,6 +19,7 @@ CASES = [
     (snapshot.upsert_latest, "latest_upsert.sql"),
     (snapshot.change_audit, "change_audit.sql"),
     (snapshot.changeset_profile, "changeset_profile.sql"),
+    (snapshot.document_history, "document_history.sql"),
 ]
 
 
@@ -146,3 +148,33 @@ def test_an_unreadable_snapshot_table_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         snapshot.refresh_snapshot(spark, f"{scratch}/src", store=f"{scratch}/store")
     assert not os.path.exists(f"{scratch}/store")
+
+
+def _doc(spark, rows: list[tuple]):
+    """Made-up documents from (id, title, vote_count, day)."""
+    df = spark.createDataFrame(rows, "id long, title string, vote_count long, day string")
+    fields = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENT]
+    return df.select(*fields, F.col("day").cast("date").alias("day"))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_history_periods(spark, monkeypatch, broadcast):
+    """A document that returns to an older text gets a new version; one that only repeats doesn't."""
+    monkeypatch.setattr(sn, "fits_broadcast", lambda df: broadcast)
+    docs = _doc(spark, [(1, "a", 1, None), (2, "same", 1, None), (3, None, None, None), (None, "x", 1, None)])
+    changes = _doc(spark, [(1, "a", 1, "2024-03-02"), (1, "b", 1, "2024-03-03"), (1, "c", 0, "2024-03-03"), (1, "a", 1, "2024-03-05"),
+                           (3, None, None, "2024-03-02"), (4, "new", 1, "2024-03-04"), (None, "x", 1, "2024-03-04")])
+    got = sn.document_history(docs, changes)
+    rows = sorted((r.id, r.version, str(r.valid_from), str(r.valid_to), r.title) for r in got.collect())
+    assert rows == [(1, 1, "None", "2024-03-03", "a"), (1, 2, "2024-03-03", "2024-03-05", "b"), (1, 3, "2024-03-05", "None", "a"),
+                    (2, 1, "None", "None", "same"), (3, 1, "None", "None", None), (4, 1, "2024-03-04", "None", "new")]
+
+
+def test_history_gives_the_snapshot_of_any_day(spark):
+    src = data_dir("odd")
+    docs, changes = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("movie_docs", "doc_changes"))
+    history = snapshot.document_history(spark, src)
+    days = sorted(r.day for r in changes.select("day").distinct().collect())
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        expected = sn.upsert_latest(docs, changes.where(F.col("day") <= day)).drop(sn.VERSION)
+        assert sorted(map(str, spark_rows(sn.documents_as_of(history, day)))) == sorted(map(str, spark_rows(expected)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movielake.llm import exact_dedup, fingerprint, jaccard_join, katz, language_id, packing, quality, source_mix, warc
+from movielake.llm import exact_dedup, fingerprint, jaccard_join, katz, language_id, lexical_search, packing, quality, source_mix, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document, learned from four fifths of them."""
     return katz.score_texts(_table(spark, source_dir, "documents"), _fold(5) == 1)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

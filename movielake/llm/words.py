@@ -60,10 +60,11 @@ def _hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return out
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` and, per text, where its words begin.
 
     The second array has one entry more than there are texts.  A null text has no words.
+    ``gaps`` tells for each of the 256 byte values whether it separates words.
     """
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -75,7 +76,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(body, dtype=np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     gap = np.ones(len(data) + 1, dtype=bool)  # gap[i]: byte i - 1 ends here or is white space
-    word = ~_SPACE[data]
+    word = ~gaps[data]
     gap[1:] = ~word
     begins = word & gap[:-1]
     cut = bounds[(bounds > 0) & (bounds < len(data))]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from movielake.llm import exact_dedup, fingerprint, jaccard_join, katz, language_id, lexical_search, packing, quality, source_mix, warc
 
+from movielake.llm import personal_data as personal_data_spans
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -87,3 +89,16 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents most like each benchmark item."""
     return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: exact matches counted by kind, and all spans as text."""
+    docs = _table(spark, source_dir, "documents")
+    found = personal_data_spans.find_personal_data(docs, personal_data_spans.train(docs))
+    exact = F.filter("spans", lambda s: s["exact"])
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS]
+    return found.select("doc_id", *counts, F.sha2(text(exact), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))

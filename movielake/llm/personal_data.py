@@ -29,7 +29,7 @@ WINDOW, STEP = 64, 32
 #: Characters on both sides of a digit or ``@`` that are looked at.
 MARGIN = 24
 #: Labelled windows that the tagger learns from, each once as it is and once rewritten.
-SAMPLE = 1500
+SAMPLE = 1000
 EPOCHS = 8
 #: How much likelier a found span has to be than none, as a natural logarithm.
 LEAST_ODDS = 4.0

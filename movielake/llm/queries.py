@@ -100,5 +100,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     def text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS]
+    kinds = F.transform(exact, lambda s: s["kind"])
+    others = [(kind, F.size(F.array_remove(kinds, kind))) for kind in personal_data_spans.KINDS]
+    counts = [(F.size(kinds) - n).cast("long").alias(f"n_{kind}") for kind, n in others]
     return found.select("doc_id", *counts, F.sha2(text(exact), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))

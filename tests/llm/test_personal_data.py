@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -10,7 +11,9 @@ import numpy as np
 import pytest
 
 from movielake.llm import personal_data as pd_
+from movielake.llm import queries
 from movielake.llm.char_tagger import N_CODES, Tagger
+from tests.conftest import data_dir
 
 
 def test_gradient_equals_differences():
@@ -121,3 +124,17 @@ def test_every_row_gives_a_row(spark, made_up):
             assert all(a.end <= b.start for a, b in zip(r.spans, r.spans[1:]) if a.exact != b.exact)
     assert pd_.find_personal_data(docs.limit(0), tagger).collect() == []
     assert pd_.train(docs.limit(0)) is None
+
+
+def test_counts_and_digests_of_the_documents(spark):
+    src = data_dir("sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{src}/documents.parquet").select("doc_id", "text").collect()}
+    got = queries.personal_data(spark, src).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        spans = plain_spans(texts[r.doc_id])
+        joined = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        assert [r[f"n_{kind}"] for kind in pd_.KINDS] == [sum(s[2] == kind for s in spans) for kind in pd_.KINDS]
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert set(filter(None, joined.split(","))) <= set(r.spans.split(","))
+    assert any(r.n_email for r in got)

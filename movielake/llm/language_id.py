@@ -37,11 +37,17 @@ def train_dictionaries(
 
     Of each language, the excerpts with the smallest hashes are used: at most
     ``dictionary_bytes`` in all, which bounds what reaches the driver by the number of
-    languages.  Rows without text, language or letters are not used.  The result starts with
-    the language of most rows.
+    languages.  An excerpt comes from a place in the whole text that its hash chooses, moved on to
+    the next letter.  Rows without text, language or letters are not used.  The result starts
+    with the language of most rows.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.substring("text", 1, excerpt_chars).alias("text"))
-    rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    text = F.col("text").cast("string")
+    rows = labelled.filter(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+    # What precedes the place is put last, so that text without letters from there on still counts.
+    place = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.char_length(text) - excerpt_chars)).cast("int")
+    turned = F.concat(F.substr(text, place + 1), F.lit(" "), F.substr(text, F.lit(1), place))
+    excerpt = F.substring(F.regexp_replace(turned, r"^\P{L}+", ""), 1, excerpt_chars)
+    rows = rows.select(F.col("lang").cast("string").alias("lang"), excerpt.alias("text"))
     common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     sample = (
         rows.withColumn("text", _letters("text"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,23 @@ def _encoding(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def _encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by the vocabulary at ``path``."""
+    encoding, other = _encoding(path), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern matcher gives up on about a million spaces in a row
+            if not other:
+                from tokenizers import Tokenizer
+
+                other.append(Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json"))
+            return np.array(other[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def tokenize(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of tokenised documents: ``doc_id, start, length, ids, doc_tokens``.
 
@@ -45,16 +62,19 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAP
     ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.  ``ids`` holds unsigned
     32-bit little-endian token ids.  Each document ends with ``END_ID``, so an empty or null
     text gives one piece of one token.  Rows with equal or null ids are separate documents.
+
+    Runs of white space too long for the encoder are encoded by the tokenizers library, from the
+    file of the same name that ends in ``.json``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(path)
+        encode = _encoder(path)
         for batch in batches:
             out: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 ids = np.append(ids, END_ID).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]

@@ -192,7 +192,8 @@ def _parse(head: bytes, block: bytes) -> dict:
     payload, size = block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(_headers(http).get("content-length", len(payload)))
+        stated = _headers(http).get("content-length", "")
+        size = int(stated) if stated.isascii() and stated.isdigit() else len(payload)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     revisit = fields.get("warc-type") == "revisit"
     if not revisit and _differs(digest, payload):
@@ -214,7 +215,7 @@ def _split(data: bytes) -> tuple[bytes, int, int]:
     if end < 0:
         raise _Damaged("no end of header")
     length = _headers(data[:end]).get("content-length", "")
-    if not length.isdigit():
+    if not (length.isascii() and length.isdigit()):
         raise _Damaged("no content length")
     return data[:end], end + 4, int(length)
 

@@ -31,6 +31,15 @@ def test_language_is_learned_and_held_out(spark):
     assert got == {1: "und", 2: "und", 3: "und", None: "en"}
 
 
+def test_dictionaries_learn_from_whole_texts(spark):
+    """Made-up texts that begin with the same long notice, or with digits only."""
+    notice, rows = "standard licence notice " * 60, []
+    for i in range(60):
+        rows += [("xx", notice + f"zorb{i} " * 400), ("yy", "7 " * 2000 + f"quim{i} " * 30)]
+    found = language_id.train_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert found["xx"].count(b"zorb") > found["xx"].count(b"notice") and found["yy"].count(b"quim") >= 30
+
+
 def test_targets_share_what_capped_sources_leave():
     assert source_mix.targets([100, 10, 100], [5, 2, 1], 3) == pytest.approx([150, 30, 30])
     assert source_mix.targets([0, 0], [5, 2], 3) == [0, 0]
@@ -196,6 +205,8 @@ def test_salvage_reads_shared_members_and_other_digests():
     rows = list(warc.salvage(io.BytesIO(torn + single)))
     assert [r["record_id"][-1] for r in rows if r["kind"] == "record"] == ["0", "1", "5"]
     assert sum(r["length"] for r in rows) == len(torn + single)
+    odd = b"HTTP/1.1 200 OK\r\nContent-Length: 20, 20\r\n\r\npage"  # made up: a length that is no number
+    assert warc._parse(b"WARC/1.0\r\nContent-Type: application/http", odd)["payload"] == b"page"
     assert warc._differs("sha-256:" + "0" * 64, b"") and not warc._differs("crc:0", b"")
 
 

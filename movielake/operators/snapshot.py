@@ -26,7 +26,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from movielake.functions.columns import strict_date
+from movielake.functions.columns import join_words, strict_date
 from movielake.operators.relational import fits_broadcast
 from movielake.schemas import DOCUMENT_COLUMNS
 
@@ -214,6 +214,28 @@ def documents_as_of(history: DataFrame, day: _dt.date) -> DataFrame:
     return history.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day)))).select(*DOCUMENT_COLUMNS)
 
 
+def search_index_feed(history: DataFrame) -> DataFrame:
+    """What to change in an outside search index on each day, so that it equals the search table.
+
+    ``history`` holds document versions as ``document_history`` gives them.  One row per day and
+    document whose search row differs from the day before: action ``put`` with the new values, or
+    ``delete`` where the document left the table.  Values are compared exactly, NULL equal to NULL.
+
+    Only the columns of the search table are read from the history.
+    """
+    row = F.struct("title", join_words(F.col("keywords.keywords.name")).alias("keywords"), "tagline", "overview")
+    listed = F.when(F.coalesce(F.size("keywords.keywords") > 0, F.lit(False)), row)
+    w = Window.partitionBy("id").orderBy("version")
+    rows = history.select("id", "version", "valid_from", listed.alias("now"))
+    rows = rows.withColumn("before", F.lag("now").over(w)).where(F.col("valid_from").isNotNull() & ~F.col("now").eqNullSafe(F.col("before")))
+    return rows.select(
+        F.col("valid_from").alias("day"),
+        F.col("id").alias("tmdb_id"),
+        F.when(F.col("now").isNull(), "delete").otherwise("put").alias("action"),
+        *[F.col(f"now.{c}").alias(c) for c in ("title", "keywords", "tagline", "overview")],
+    )
+
+
 def changeset_profile(changes: DataFrame, day_col: str = "day") -> DataFrame:
     """Per changeset day: rows, rows without id, distinct ids, latest arrival time and the
     document columns that are NULL in every row with an id (sorted)."""

@@ -62,6 +62,14 @@ def document_history(spark: SparkSession, source_dir: str, out_dir: str | None =
     return publish(sn.document_history(docs, changes), f"{output_dir(spark, 'document_history', out_dir)}/history")
 
 
+def search_index_feed(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily changes that keep an outside search index equal to the search table, written to
+    ``<out>/feed/day=YYYY-MM-DD``."""
+    out = output_dir(spark, "search_index_feed", out_dir)
+    feed = sn.search_index_feed(document_history(spark, source_dir, out))
+    return publish(feed, f"{out}/feed", "day")
+
+
 def changeset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per changeset day: size, corrupt lines, distinct ids and fields missing all day."""
     (changes,) = tables(spark, source_dir, "doc_changes")

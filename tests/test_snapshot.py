@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from movielake.operators import snapshot as sn
+from movielake.operators.model import build_search
 from movielake.plans import snapshot
 from movielake.schemas import DOCUMENT
 from tests.compare import assert_same_rows, spark_rows, sql_text
@@ -20,6 +21,7 @@ CASES = [
     (snapshot.change_audit, "change_audit.sql"),
     (snapshot.changeset_profile, "changeset_profile.sql"),
     (snapshot.document_history, "document_history.sql"),
+    (snapshot.search_index_feed, "search_index_feed.sql"),
 ]
 
 
@@ -178,3 +180,15 @@ def test_history_gives_the_snapshot_of_any_day(spark):
     for day in (days[0], days[len(days) // 2], days[-1]):
         expected = sn.upsert_latest(docs, changes.where(F.col("day") <= day)).drop(sn.VERSION)
         assert sorted(map(str, spark_rows(sn.documents_as_of(history, day)))) == sorted(map(str, spark_rows(expected)))
+
+
+def test_feed_keeps_an_index_equal_to_the_search_table(spark):
+    src = data_dir("odd")
+    docs, changes = (spark.read.parquet(os.path.join(src, f"{t}.parquet")) for t in ("movie_docs", "doc_changes"))
+    index = {r.tmdb_id: tuple(r)[1:] for r in build_search(sn.upsert_latest(docs, None)).collect()}
+    for r in sorted(snapshot.search_index_feed(spark, src).collect(), key=lambda r: r.day):
+        if r.action == "delete":
+            del index[r.tmdb_id]
+        else:
+            index[r.tmdb_id] = tuple(r)[3:]
+    assert index == {r.tmdb_id: tuple(r)[1:] for r in build_search(sn.upsert_latest(docs, changes)).collect()}

@@ -56,6 +56,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/movielake/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` named in this session, once nothing reads it any more."""
+    if not path.startswith(f"{shared_dir(spark)}/movielake/"):
+        raise ValueError(f"not a folder of this session's runs: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint in the shared folder.
 

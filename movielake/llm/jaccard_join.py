@@ -20,6 +20,7 @@ components is lost, whatever their size.
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from movielake.llm.words import blocks, hash_words, shingles
 from movielake.operators.relational import fits_broadcast
-from movielake.session import new_run_dir
+from movielake.session import new_run_dir, remove_run_dir
 
 #: Words of a shingle and least similarity in percent.
 WIDTH, PERCENT = 3, 90
@@ -41,6 +42,8 @@ ORDERED_SHINGLES = 500_000
 FEW_PAIRS, LEFT_SHARE = 4, 0.75
 #: 64-bit words in the sketch of a set.
 SKETCH_WORDS = 16
+#: Pairs with one unit that a task compares; more are spread.
+PAIRS_OF_TASK = 200
 _PENDING = 4 << 20
 
 
@@ -111,6 +114,7 @@ def _prefixes(width: int, percent: int, shingle: np.ndarray, frequency: np.ndarr
                 yield pa.record_batch(
                     [
                         block.column("doc_id"),
+                        block.column("text_hash"),
                         pa.array(n, pa.int64()),
                         pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
                         pa.array((squares[first[1:]] - squares[first[:-1]]).view(np.int64)),
@@ -122,54 +126,56 @@ def _prefixes(width: int, percent: int, shingle: np.ndarray, frequency: np.ndarr
                             pa.array(_sketches(found, owner, len(block))),
                         ),
                     ],
-                    names=["doc_id", "n", "set_a", "set_b", "prefix", "sketch"],
+                    names=["doc_id", "text_hash", "n", "set_a", "set_b", "prefix", "sketch"],
                 )
 
     return run
 
 
 def _similar(width: int, percent: int):
-    """Pairs ``a, b`` whose whole texts reach the threshold."""
+    """Pairs ``a, b`` whose whole texts reach the threshold.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
-
-        def of(unit: int, text: pa.Scalar) -> np.ndarray:
-            if unit not in known:
-                if len(known) >= 256:
-                    known.clear()
-                found, _ = shingles(*hash_words(pa.array([text.as_py()], pa.string())), width)
-                known[unit] = np.unique(found)
-            return known[unit]
+    Rows come by ``a``, first that with its text and no ``b``, then those with the texts to compare.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, x = None, np.empty(0, np.uint64)
         for batch in batches:
-            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-            linked = []
-            for i, (left, right) in enumerate(zip(a, b)):
-                x, y = of(left, batch.column("text_a")[i]), of(right, batch.column("text_b")[i])
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked))
+            for block in blocks(batch, "text", 4 << 20):
+                found, owner = _distinct(block, width)
+                first = np.searchsorted(owner, np.arange(len(block) + 1))
+                linked = []
+                for i, (a, b) in enumerate(zip(block.column("a").to_pylist(), block.column("b").to_pylist())):
+                    y = found[first[i] : first[i + 1]]
+                    if b is None:
+                        of, x = a, y
+                        linked.append(False)
+                        continue
+                    assert of == a, "the text to compare with comes first"
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                yield pa.record_batch([block.column("a"), block.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table to the shared folder and read back.
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written as a table of its own in ``folder`` and read back.
 
     Checkpoints also hand on what the planner knows of their order and partitioning.  Over many
     rounds of joins that grows until planning takes minutes; a table starts afresh.
     """
-    path = new_run_dir(df.sparkSession, "similar")
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+def merge_components(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """``labels(unit, component)`` with the components joined that ``links(a, b)`` connect.
 
     In each round every component takes the label of its smallest neighbour's smallest
-    neighbour, which at least halves long chains, until no link joins two labels.
+    neighbour, which at least halves long chains, until no link joins two labels.  Tables of the
+    rounds go to ``folder``.
     """
     few = fits_broadcast(links)  # then everything made from the links is small as well
 
@@ -179,17 +185,18 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     edges = side(links).join(labels.toDF("a", "left"), "a")
     edges = side(edges).join(labels.toDF("b", "right"), "b").select("left", "right")
     while True:
-        edges = _stored(edges.filter("left <> right").distinct())
+        edges = _stored(edges.filter("left <> right").distinct(), folder)
         if edges.isEmpty():
             return labels
         both = edges.union(edges.select("right", "left"))
         least = both.groupBy("left").agg(F.min("right").alias("to")).select("left", F.least("left", "to").alias("to"))
-        least = _stored(least)
+        least = _stored(least, folder)
         jump = least.join(side(least.toDF("to", "next")), "to").select("left", F.col("next").alias("to"))
         labels = _stored(
             labels.join(side(jump.toDF("component", "to")), "component", "left").select(
                 "unit", F.coalesce("to", "component").alias("component")
-            )
+            ),
+            folder,
         )
         edges = edges.join(side(jump), "left").select(F.col("to").alias("from"), "right")
         edges = edges.join(side(jump.toDF("right", "next")), "right").select(
@@ -232,9 +239,13 @@ def link_similar(
     text with fewer than ``width`` words has one shingle, its whole word sequence; a null text
     or one without words has none and links with nothing.  ``component_id`` is the smallest
     ``doc_id`` reachable over links; rows without an id take part as copies only, and theirs is
-    null where no row with an id has the same set.
+    null where no row with an id has the same set.  Rows that share a ``doc_id`` are told apart by
+    their texts.  An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "similar")
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     repeated = texts.select("text").mapInArrow(_repeated(width), "shingle long, n long")
     frequent = (
         repeated.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(ordered_shingles)
@@ -245,23 +256,26 @@ def link_similar(
     sets = _stored(
         texts.mapInArrow(
             _prefixes(width, percent, shingle[order], frequency),
-            "doc_id long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>",
-        )
+            "doc_id long, text_hash long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>",
+        ),
+        folder,
     )
     same = ["n", "set_a", "set_b"]
     units = sets.filter("n > 0 AND doc_id IS NOT NULL").groupBy(*same)
-    units = units.agg(F.min("doc_id").alias("unit"), *(F.any_value(c).alias(c) for c in ("prefix", "sketch")))
-    units = _stored(units.withColumn("kind", F.xxhash64("n", "prefix")))
+    units = units.agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), *(F.any_value(c).alias(c) for c in ("prefix", "sketch")))
+    # Numbers of the rows as written; ids may repeat with other texts.
+    units = _stored(units.withColumns({"unit": F.monotonically_increasing_id(), "kind": F.xxhash64("n", "prefix")}), folder)
+    texts = (texts, units.select("unit", "first.doc_id", "first.text_hash"))
     sketches = units.select("unit", "n", "sketch")
     labels = units.select("unit", F.col("unit").alias("component"))
     groups = units.groupBy("kind").agg(
         F.min("unit").alias("g"), F.count("*").alias("members"), F.min("n").alias("n"), F.any_value("prefix").alias("prefix")
     )
-    groups = _stored(groups)
+    groups = _stored(groups, folder)
     members = units.select("kind", "unit").join(groups.select("kind", "g"), "kind").select("g", "unit")
     tokens = groups.select("g", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.min("g").alias("pivot"), F.count("*").alias("k")).filter("k > 1").drop("k")
-    tokens = _stored(tokens.join(shared, "token"))
+    tokens = _stored(tokens.join(shared, "token"), folder)
 
     # Every group meets the pivots of its shingles, every unit the pivot of its group.
     rest = F.col("n") - F.col("place") - 1
@@ -275,8 +289,8 @@ def link_similar(
     )
     pairs = stars.filter(_room(percent, F.col("shared"))).select(F.col("pivot").alias("a"), "g").join(members, "g")
     pairs = pairs.select("a", F.col("unit").alias("b")).union(members.filter("g <> unit").toDF("a", "b"))
-    compared = _stored(pairs.distinct())
-    labels = merge_components(labels, _verified(texts, sketches, compared, width, percent))
+    compared = _stored(pairs.distinct(), folder)
+    labels = merge_components(labels, _verified(*texts, sketches, compared, width, percent, folder), folder)
 
     tokens, earlier = tokens.drop("pivot").withColumn("rest", rest), [float("inf")] * 2
     for turn in itertools.count(1):
@@ -284,8 +298,8 @@ def link_similar(
         spans = placed.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         tokens = tokens.drop("low", "high").join(spans, "g")
         torn = tokens.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h")
-        tokens = _stored(tokens.join(torn.select("token"), "token"))
-        pivots = _stored(_pivots(tokens, turn))
+        tokens = _stored(tokens.join(torn.select("token"), "token"), folder)
+        pivots = _stored(_pivots(tokens, turn), folder)
         rows, pairs_left = pivots.agg(F.sum("k"), F.sum("pairs")).first()
         if not rows or pairs_left <= FEW_PAIRS * rows or pairs_left > LEFT_SHARE * earlier[-2]:
             break
@@ -300,8 +314,8 @@ def link_similar(
         )
         pairs = stars.filter(_room(percent, F.col("shared"))).select("a", "g").join(members, "g")
         pairs = pairs.select("a", F.col("unit").alias("b")).filter("a <> b")
-        pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
-        labels = merge_components(labels, _verified(texts, sketches, pairs, width, percent))
+        pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"), folder)
+        labels = merge_components(labels, _verified(*texts, sketches, pairs, width, percent, folder), folder)
         compared = compared.union(pairs)
 
     # What may still link lies in different components: all such pairs are compared.
@@ -326,13 +340,16 @@ def link_similar(
         .filter("left <> right AND (g_a <> g_b OR a < b)")
         .select("a", "b")
     )
-    pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"))
-    labels = merge_components(labels, _verified(texts, sketches, pairs, width, percent))
+    pairs = _stored(pairs.join(_either_way(compared), ["a", "b"], "left_anti"), folder)
+    labels = merge_components(labels, _verified(*texts, sketches, pairs, width, percent, folder), folder)
 
-    found = units.select(*same, "unit").join(labels, "unit").drop("unit")
-    return sets.join(found, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    placed = units.select(*same, "unit", "first.doc_id").join(labels, "unit")
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = placed.join(least, "component").select(*same, "component_id")
+    result = sets.join(found, same, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    result = _stored(result, new_run_dir(spark, "components"))
+    remove_run_dir(spark, folder)
+    return result
 
 
 def _may_link(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -344,12 +361,22 @@ def _may_link(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return rows.filter((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _verified(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
-    pairs = _stored(_may_link(sketches, pairs, percent))
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _verified(texts: DataFrame, units: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """The pairs whose whole sets reach the threshold.
+
+    ``units(unit, doc_id, text_hash)`` says which text stands for each unit.  Thousands of units may
+    be compared with one.  Its text goes once to each task that compares some of them, the others'
+    texts go once for each of their pairs.
+    """
+    pairs = _stored(_may_link(sketches, pairs, percent), folder)
+    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_OF_TASK).cast("int").alias("shares"))
+    dealt = pairs.join(shares, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"))
+    wanted = pairs.select(F.col("a").alias("unit")).union(pairs.select("b")).distinct().join(units, "unit")
     if fits_broadcast(wanted):
         wanted = F.broadcast(wanted)
-    bodies = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-    return _stored(rows.mapInArrow(_similar(width, percent), "a long, b long"))
+    bodies = texts.join(wanted, ["doc_id", "text_hash"]).select("unit", "text").dropDuplicates(["unit"])
+    first = shares.join(bodies.withColumnRenamed("unit", "a"), "a")
+    first = first.select("a", F.lit(None).cast("long").alias("b"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "text")
+    rows = first.unionByName(dealt.join(bodies.withColumnRenamed("unit", "b"), "b"))
+    rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
+    return _stored(rows.select("a", "b", "text").mapInArrow(_similar(width, percent), "a long, b long"), folder)

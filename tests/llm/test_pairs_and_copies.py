@@ -94,6 +94,18 @@ def test_components_equal_brute_force(docs, width, percent):
     assert {tuple(r) for r in jaccard_join.link_similar(docs, width, percent).collect()} == expected
 
 
+@pytest.mark.parametrize("pairs_of_task", [1, 200])
+def test_repeated_ids_are_told_apart_by_text(spark, monkeypatch, pairs_of_task):
+    monkeypatch.setattr(jaccard_join, "PAIRS_OF_TASK", pairs_of_task)
+    long = [f"w{i}" for i in range(60)]
+    near = [" ".join(long[:i] + ["x"] + long[i + 1 :]) for i in range(0, 60, 4)]
+    rows = [(7, "a b c d"), (7, " ".join(long)), (7, "e f g h"), (7, "e f g h"), (5, "e f g h"), (None, "a b c d"), (None, "only here"), (9, None)]
+    docs = spark.createDataFrame(rows + [(20 + i, t) for i, t in enumerate(near)], "doc_id long, text string")
+    got = jaccard_join.link_similar(docs, 1, 90).collect()
+    expected = [(7, 4, 7), (7, 60, 7), (7, 4, 5), (7, 4, 5), (5, 4, 5), (None, 4, 7), (None, 2, None), (9, 0, 9)] + [(20 + i, 60, 7) for i in range(len(near))]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
 def test_fingerprints_find_the_differing_paragraphs(spark):
     draw = random.Random(5)
     line = lambda: " ".join(draw.choices("ab cd ef gh ij kl".split(), k=draw.randrange(1, 60)))

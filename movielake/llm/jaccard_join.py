@@ -42,8 +42,8 @@ ORDERED_SHINGLES = 500_000
 FEW_PAIRS, LEFT_SHARE = 4, 0.75
 #: 64-bit words in the sketch of a set.
 SKETCH_WORDS = 16
-#: Pairs with one unit that a task compares; more are spread.
-PAIRS_OF_TASK = 200
+#: Shingles of the texts that are compared together with those of another such part.
+PART_SHINGLES = 1_000_000
 _PENDING = 4 << 20
 
 
@@ -135,23 +135,25 @@ def _prefixes(width: int, percent: int, shingle: np.ndarray, frequency: np.ndarr
 def _similar(width: int, percent: int):
     """Pairs ``a, b`` whose whole texts reach the threshold.
 
-    Rows come by ``a``, first that with its text and no ``b``, then those with the texts to compare.
+    Rows come by ``low, high``, for each first the texts ``text`` of units ``a``, without a ``b``, and
+    then the pairs of these units.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, x = None, np.empty(0, np.uint64)
+        of, known = None, {}
         for batch in batches:
             for block in blocks(batch, "text", 4 << 20):
                 found, owner = _distinct(block, width)
                 first = np.searchsorted(owner, np.arange(len(block) + 1))
                 linked = []
-                for i, (a, b) in enumerate(zip(block.column("a").to_pylist(), block.column("b").to_pylist())):
-                    y = found[first[i] : first[i + 1]]
+                for i, (low, high, a, b) in enumerate(zip(*(block.column(c).to_pylist() for c in ("low", "high", "a", "b")))):
+                    if (low, high) != of:
+                        of, known = (low, high), {}
                     if b is None:
-                        of, x = a, y
+                        known[a] = found[first[i] : first[i + 1]].copy()
                         linked.append(False)
                         continue
-                    assert of == a, "the text to compare with comes first"
+                    x, y = known[a], known[b]
                     shared = len(np.intersect1d(x, y, assume_unique=True))
                     linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
                 yield pa.record_batch([block.column("a"), block.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -364,19 +366,23 @@ def _may_link(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def _verified(texts: DataFrame, units: DataFrame, sketches: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs whose whole sets reach the threshold.
 
-    ``units(unit, doc_id, text_hash)`` says which text stands for each unit.  Thousands of units may
-    be compared with one.  Its text goes once to each task that compares some of them, the others'
-    texts go once for each of their pairs.
+    ``units(unit, doc_id, text_hash)`` says which text stands for each unit.  A unit may be in
+    thousands of pairs.  So units are dealt into parts of bounded size, and the pairs between two
+    parts are compared together: each text goes there once, not once for each pair.
     """
     pairs = _stored(_may_link(sketches, pairs, percent), folder)
-    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_OF_TASK).cast("int").alias("shares"))
-    dealt = pairs.join(shares, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").cast("int").alias("share"))
     wanted = pairs.select(F.col("a").alias("unit")).union(pairs.select("b")).distinct().join(units, "unit")
+    size = wanted.join(sketches, "unit").agg(F.sum("n")).first()[0] or 0
     if fits_broadcast(wanted):
         wanted = F.broadcast(wanted)
     bodies = texts.join(wanted, ["doc_id", "text_hash"]).select("unit", "text").dropDuplicates(["unit"])
-    first = shares.join(bodies.withColumnRenamed("unit", "a"), "a")
-    first = first.select("a", F.lit(None).cast("long").alias("b"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "text")
-    rows = first.unionByName(dealt.join(bodies.withColumnRenamed("unit", "b"), "b"))
-    rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
-    return _stored(rows.select("a", "b", "text").mapInArrow(_similar(width, percent), "a long, b long"), folder)
+
+    def part(unit: str) -> Column:
+        return F.pmod(F.xxhash64(unit), F.lit(1 + size // PART_SHINGLES))
+
+    dealt = pairs.select(F.least(part("a"), part("b")).alias("low"), F.greatest(part("a"), part("b")).alias("high"), "a", "b")
+    sent = dealt.select("low", "high", F.explode(F.array("a", "b")).alias("unit")).distinct().join(bodies, "unit")
+    sent = sent.select("low", "high", F.col("unit").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    rows = sent.unionByName(dealt.withColumn("text", F.lit(None).cast("string")))
+    rows = rows.repartition("low", "high").sortWithinPartitions("low", "high", F.col("b").asc_nulls_first())
+    return _stored(rows.mapInArrow(_similar(width, percent), "a long, b long"), folder)

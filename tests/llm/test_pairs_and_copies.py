@@ -94,9 +94,9 @@ def test_components_equal_brute_force(docs, width, percent):
     assert {tuple(r) for r in jaccard_join.link_similar(docs, width, percent).collect()} == expected
 
 
-@pytest.mark.parametrize("pairs_of_task", [1, 200])
-def test_repeated_ids_are_told_apart_by_text(spark, monkeypatch, pairs_of_task):
-    monkeypatch.setattr(jaccard_join, "PAIRS_OF_TASK", pairs_of_task)
+@pytest.mark.parametrize("part_shingles", [50, 1_000_000])
+def test_repeated_ids_are_told_apart_by_text(spark, monkeypatch, part_shingles):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part_shingles)
     long = [f"w{i}" for i in range(60)]
     near = [" ".join(long[:i] + ["x"] + long[i + 1 :]) for i in range(0, 60, 4)]
     rows = [(7, "a b c d"), (7, " ".join(long)), (7, "e f g h"), (7, "e f g h"), (5, "e f g h"), (None, "a b c d"), (None, "only here"), (9, None)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
@@ -144,6 +145,21 @@ def signature_terms(weights: list[tuple[str, int, float]], least: float) -> list
     return sorted(kept)
 
 
+def _is_one_of(words: list[str]) -> Callable[[Column], Column]:
+    return lambda term: term.isin(words)
+
+
+def _square_sum(terms: Column) -> Column:
+    """Sum of the squared number of occurrences of each distinct term."""
+    start = F.struct(F.lit(0).cast("long").alias("term"), F.lit(0.0).alias("run"), F.lit(0.0).alias("total"))
+
+    def add(state: Column, term: Column) -> Column:
+        run = F.when(state["term"] == term, state["run"]).otherwise(0.0)
+        return F.struct(term.alias("term"), (run + 1).alias("run"), (state["total"] + 2 * run + 1).alias("total"))
+
+    return F.aggregate(F.sort_array(F.transform(terms, lambda term: F.xxhash64(term))), start, add, lambda state: state["total"])
+
+
 def _folder(path: Column) -> Column:
     return F.when(F.instr(path, "/") > 0, F.regexp_replace(path, "/[^/]*$", "")).otherwise(F.lit(""))
 
@@ -189,7 +205,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
     def passages_of(kind: str, found: Column) -> Column:
         return F.transform(F.array_distinct(found), lambda passage: F.struct(F.lit(kind).alias("kind"), passage.alias("passage")))
 
-    passages = (
+    parts = (
         rows.filter(F.col("text").rlike(signature) | F.col("text").rlike(header) | (speaks & F.col("text").isNotNull()))
         .select(
             F.struct("doc_id", "path", speaks.alias("speaks")).alias("file"),
@@ -197,14 +213,26 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
         )
         .select("file", "part.kind", "part.passage")
         .select("file", "kind", F.xxhash64("passage").alias("passage"), F.regexp_extract_all(F.lower("passage"), F.lit(f"({_TERM})")).alias("terms"))
-        .distinct()
     )
-    key = ["file", "kind", "passage"]
-    terms = passages.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
-    terms = terms.join(vocabulary, ["kind", "term"], "left").withColumn("value", F.col("count") * F.coalesce("idf", unknown[F.col("kind")]))
-    norms = terms.groupBy(*key).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    known = F.lit(None)
+    for kind, (found, _) in weighed.items():
+        known = F.when(F.col("kind") == kind, F.filter("terms", _is_one_of(list(found)))).otherwise(known)
+    parts = parts.select("file", "kind", "passage", "terms", known.alias("known"))
+    others = (_square_sum(F.col("terms")) - _square_sum(F.col("known"))) * unknown[F.col("kind")] ** 2
+    parts = parts.select("file", "kind", "passage", "known", others.alias("others"))
+    # Even a template of just the known terms is no closer than their share of the passage's length.
+    heaviest = F.create_map(*(F.lit(x) for kind, (found, _) in weighed.items() for x in (kind, max(found.values(), default=0.0) ** 2)))
+    least = (min_cosine - 1e-6) ** 2
+    parts = parts.filter(_square_sum(F.col("known")) * heaviest[F.col("kind")] * (1 - least) >= F.col("others") * least)
+    parts = cut_lineage(parts)
+
+    key = ["kind", "passage"]
+    terms = parts.select(*key, "known", "others").distinct().select(*key, "others", F.explode("known").alias("term"))
+    terms = terms.groupBy(*key, "others", "term").count().join(vocabulary, ["kind", "term"]).withColumn("value", F.col("count") * F.col("idf"))
+    norms = terms.groupBy(*key).agg(F.sqrt(F.sum(F.col("value") * F.col("value")) + F.first("others")).alias("norm"))
     cosines = terms.join(vectors, ["kind", "term"]).groupBy(*key, "template", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    cosines = cosines.join(norms, key).select("file", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("score"))
+    cosines = cosines.join(norms, key).select(*key, "license", F.round(F.col("dot") / F.col("norm"), 9).alias("score"))
+    cosines = parts.select("file", *key).join(cosines.filter(F.col("score") >= min_cosine), key).select("file", "license", "score")
     stated = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), r"(?<=GPL-\d\.\d)(-only|-or-later|\+)", "")
     stated = rows.filter(F.contains("text", F.lit("SPDX-License-Identifier:"))).select(
         F.struct("doc_id", "path", speaks.alias("speaks")).alias("file"), stated.alias("license"), F.lit(1.0).alias("score")

@@ -20,6 +20,7 @@ Answers are stored partitioned by task in the shared folder.  A repeated task re
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,13 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movielake.llm.words import blocks, hash_words, mix
+from movielake.llm.words import blocks, hash_words, mix, returning_memory
 from movielake.session import cut_lineage, new_run_dir
 
 #: Words of the longest n-grams.
 ORDER = 3
 #: Documents for each shard, words of a window, and the highest count that is discounted.
-SHARD_DOCS, WINDOW_WORDS, DISCOUNTED = 8192, 1_500_000, 5
+SHARD_DOCS, WINDOW_WORDS, DISCOUNTED = 4096, 500_000, 5
 _END, _START = np.uint64(1), np.uint64(2)
 _MESSAGE = "shard int, task int, window int, a binary, b binary, c binary, d binary, e binary"
 _ANSWER = "task int, window int, shard int, a binary, b binary, totals array<long>"
@@ -146,13 +147,18 @@ def _ask_words(shards: int):
     return run
 
 
+def _arrays(messages: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    """Packed arrays of a column, read in place."""
+    return [np.frombuffer(value.as_buffer(), kind) for value in messages.column(name)]
+
+
 def _count_words(messages: pa.Table) -> pa.Table:
     """Answers with the corpus count of each word; ``totals`` are tokens and distinct words."""
-    rows = messages.to_pylist()
-    keys = np.concatenate([np.frombuffer(r["a"], np.uint64) for r in rows])
-    distinct, at = np.unique(keys, return_inverse=True)
-    count = np.bincount(at, np.concatenate([np.frombuffer(r["b"], np.uint32) for r in rows])).astype(np.int64)
-    ends = np.cumsum([len(r["a"]) // 8 for r in rows])
+    rows = messages.select(["task", "window", "shard"]).to_pylist()
+    keys = _arrays(messages, "a", np.uint64)
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    count = np.bincount(at, np.concatenate(_arrays(messages, "b", np.uint32))).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys])
     answers = np.split(count[at].astype(np.uint32), ends[:-1])
     totals = [[int(count.sum()), int((count > 0).sum())]] + [None] * (len(rows) - 1)
     return pa.Table.from_batches(
@@ -189,8 +195,8 @@ def _count_grams(messages: pa.Table) -> pa.Table:
     many followers were seen once, twice and so on up to ``DISCOUNTED``.  ``totals`` has the
     numbers of n-grams seen 1 to DISCOUNTED + 1 times.
     """
-    rows = messages.to_pylist()
-    part = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
+    rows = messages.select(["task", "window", "shard"]).to_pylist()
+    part = functools.partial(_arrays, messages)
     contexts, followers = part("a", np.uint64), np.concatenate(part("b", np.uint32))
     context_keys, context_at = np.unique(np.concatenate(contexts), return_inverse=True)
     of = np.repeat(context_at, followers)
@@ -222,19 +228,20 @@ def _count_grams(messages: pa.Table) -> pa.Table:
 
 
 class _Answers:
-    """Answers for one task, in the order in which it asked."""
+    """Answers for one task, in the order in which it asked.  One window's are held at a time."""
 
     def __init__(self, folder: str, task: int):
-        store, path = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
-        path = f"{path}/task={task}"
-        self.rows: dict[int, list[dict]] = {}
-        if store.get_file_info(path).type == fs.FileType.Directory:
-            for row in pq.read_table(path, filesystem=store, partitioning=None).to_pylist():
-                self.rows.setdefault(row["window"], []).append(row)
+        self.store, path = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        self.path, self.window, self.rows = f"{path}/task={task}", -1, []
 
     def read(self, window: int, column: str, expected: int, kind: type = np.uint32) -> np.ndarray:
-        rows = sorted(self.rows.get(window, []), key=lambda r: r["shard"])
-        out = np.frombuffer(b"".join(r[column] for r in rows), kind)
+        if window != self.window:
+            self.window, self.rows, path = window, [], f"{self.path}/window={window}"
+            if self.store.get_file_info(path).type == fs.FileType.Directory:
+                table = pq.read_table(path, columns=["shard", "a", "b"], filesystem=self.store, partitioning=None)
+                self.rows = table.sort_by("shard")
+        parts = _arrays(self.rows, column, kind) if len(self.rows) else []
+        out = np.concatenate([np.empty(0, kind), *parts])
         out = out.astype(np.int64) if kind is np.uint32 else out
         if len(out) != expected:
             raise RuntimeError("the documents were read in another order than before: score a stored table")
@@ -331,8 +338,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     shards = -(-max(1, texts.count()) // SHARD_DOCS)
 
     def exchange(ask, count, name: str) -> list[int]:
-        answers = texts.mapInArrow(ask, _MESSAGE).groupBy("shard").applyInArrow(count, _ANSWER)
-        answers.repartition("task").write.partitionBy("task").parquet(f"{folder}/{name}")
+        answers = texts.mapInArrow(returning_memory(ask), _MESSAGE).groupBy("shard").applyInArrow(count, _ANSWER)
+        answers.repartition("task", "window").write.partitionBy("task", "window").parquet(f"{folder}/{name}")
         totals = spark.read.schema(_ANSWER).parquet(f"{folder}/{name}").select(F.posexplode("totals").alias("place", "n"))
         return [r["n"] for r in totals.groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()]
 
@@ -343,7 +350,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
         model = Model(tokens, types, [*model.folders, f"{folder}/order_{n}"], [*model.factors, discounts(seen)])
     return cut_lineage(
         texts.mapInArrow(
-            _score(model),
+            returning_memory(_score(model)),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

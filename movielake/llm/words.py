@@ -7,7 +7,8 @@ prefix sums of a polynomial modulo 2**64, so that no Python object is made per w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,24 @@ WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work``, which at its end gives freed memory back to the system.
+
+    Python workers outlive their tasks.  Without this, each keeps the most that it ever used, and
+    the workers of past stages leave less of the executor's memory to the next.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Finalise 64-bit values so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))

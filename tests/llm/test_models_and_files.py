@@ -7,6 +7,7 @@ import hashlib
 import io
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -247,6 +248,29 @@ def test_licences_of_standard_headers_full_texts_and_identifiers(spark):
     assert got == {path: name for path, _, name in rows}
 
 
+def test_licence_scores_equal_plain_cosines(spark):
+    templates = {"one": "alpha beta gamma delta", "two": "alpha beta beta epsilon", "three": "zeta eta theta"}
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("alpha beta gamma delta epsilon zeta eta theta other words".split(), k=draw.randint(1, 9))) for _ in range(600)]
+    texts += texts[:20] + ["", "?!", "alpha " * 50_000, "Alpha BETA\tgamma-delta"]
+    idf, weights = licenses.template_weights(list(templates.items()))
+
+    def expected(text):
+        counts = Counter(re.findall(r"\w+", text.lower()))
+        length = math.sqrt(sum((n * idf.get(t, math.log(4) + 1)) ** 2 for t, n in counts.items()))
+        dots = [sum(counts[t] * idf[t] * w for t, number, w in weights if number == i) for i in range(3)]
+        scores = [(-round(dot / length, 9), name) for dot, name in zip(dots, templates) if length and round(dot / length, 9) >= 0.7]
+        return min(scores, default=(None, None))
+
+    files = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("path", F.concat("doc_id", F.lit("/a.txt")))
+    got = {r.doc_id: (r.score, r.license) for r in licenses.scan_licenses(files.withColumn("license", F.lit("clash")), templates).collect()}
+    assert len(got) == len(texts) and sum(name is not None for _, name in got.values()) > 50
+    for i, text in enumerate(texts):
+        score, name = expected(text)
+        assert got[i][1] == name and (name is None or abs(got[i][0] + score) < 1e-8)
+    assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
 def test_pipeline_stages(spark, scratch):
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "documents.parquet"))
     docs = docs.unionByName(docs.limit(5)).withColumn("times", F.lit("clash"))

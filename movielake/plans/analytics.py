@@ -8,8 +8,10 @@ from movielake.operators import approx as ap
 from movielake.operators import graph as gr
 from movielake.operators import links as ln
 from movielake.operators import model as m
+from movielake.operators import prior_features as pf
 from movielake.operators import ratings as r
 from movielake.operators import recommend as rec
+from movielake.operators import review_terms as rt
 from movielake.operators import similarity as sim
 from movielake.operators import snapshot as sn
 from movielake.plans.common import output_dir, publish, tables
@@ -197,3 +199,20 @@ def repair_links(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     ``<out>/links``."""
     films, links, docs = tables(spark, source_dir, "films", "film_links", "movie_docs")
     return publish(ln.repair_links(films, links, docs), f"{output_dir(spark, 'repair_links', out_dir)}/links")
+
+
+def rating_prior_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every rating, number and mean of what was rated before it by its user, of its movie and
+    in the genres they share.  The users' part is written to ``<out>/user_history`` and read back
+    for the movies' part, which needs it twice."""
+    ratings, films = tables(spark, source_dir, "ratings", "films")
+    out = output_dir(spark, "rating_prior_features", out_dir)
+    rows = publish(pf.user_history(ratings, films), f"{out}/user_history")
+    return pf.with_means(pf.add_movie_history(rows))
+
+
+def genre_review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty words per genre that most set the reviews of its movies apart from others."""
+    films, links, docs = tables(spark, source_dir, "films", "film_links", "movie_docs")
+    newest = sn.upsert_latest(docs, None)
+    return rt.genre_review_terms(m.build_movies(links, newest, films), newest, films)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from movielake.operators import links as ln
+from movielake.operators import prior_features as pf
 from movielake.operators import ratings as rt
 from movielake.plans import analytics as a
 from tests.compare import assert_same_rows, sql_text
@@ -31,6 +34,8 @@ CASES = [
     (a.keyword_postings, "keyword_postings.sql"),
     (a.repair_links, "repaired_links.sql"),
     (a.rating_feature_report, "rating_feature_report.sql"),
+    (a.rating_prior_features, "rating_prior_features.sql"),
+    (a.genre_review_terms, "genre_review_terms.sql"),
 ]
 
 
@@ -101,3 +106,27 @@ def test_report_counts_a_movie_once_in_totals(spark):
         ("War", None): (1, 2, 4.5, None, None, None),
         ("War", 1990): (1, 2, 4.5, None, None, None),
     }
+
+
+def test_features_know_only_earlier_seconds(spark):
+    """Made-up ratings: same seconds, repeated rows, re-ratings, a movie outside the catalog."""
+    films = {1: {"Drama", "War"}, 2: {"War"}, 3: set(), 4: {"Drama", "War"}}
+    draw = random.Random(3)
+    rows = [(draw.randint(1, 4), draw.randint(1, 5), draw.randint(1, 10) / 2, draw.randint(0, 8) * 43_200) for _ in range(150)]
+    catalog = spark.createDataFrame([(m, "|".join(sorted(g)) or "(no genres listed)") for m, g in films.items()], "movie_id long, genres string")
+
+    def features(ratings):
+        frame = spark.createDataFrame([*ratings, (1, 1, None, 0)], "user_id long, movie_id long, rating double, timestamp long")
+        return {tuple(r)[:4]: tuple(r)[4:] for r in pf.with_means(pf.add_movie_history(pf.user_history(frame, catalog))).collect()}
+
+    def expected(row):
+        before = [r for r in set(rows) if r[3] < row[3]]
+        mine = [r for r in before if r[0] == row[0]]
+        shared = [r for r in mine for _ in films.get(r[1], set()) & films.get(row[1], set())]
+        parts = mine, [r for r in before if r[1] == row[1]], shared
+        return tuple(x for part in parts for x in (len(part), sum(r[2] for r in part) / len(part) if part else None))
+
+    got = features(rows + rows[:9])
+    assert got == {row: expected(row) for row in set(rows)}
+    past = [r for r in rows if r[3] <= 4 * 43_200]
+    assert features(past) == {row: got[row] for row in set(past)}

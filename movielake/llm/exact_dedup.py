@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from movielake.llm.words import returning_memory
 from movielake.session import cut_lineage
 
 #: Bytes of text that one table holds before it spills.
@@ -193,10 +194,10 @@ def deduplicate(
     the digest of the lower-cased text in UTF-8.
     """
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string").cast("binary"))
-    collapsed = texts.mapInArrow(_collapse(table_bytes), "bucket long, piece long, ids array<long>, content binary")
+    collapsed = texts.mapInArrow(returning_memory(_collapse(table_bytes)), "bucket long, piece long, ids array<long>, content binary")
     groups = cut_lineage(
         collapsed.repartition("bucket").mapInArrow(
-            _group(table_bytes), "sha256 binary, twin int, piece long, ids array<long>"
+            returning_memory(_group(table_bytes)), "sha256 binary, twin int, piece long, ids array<long>"
         )
     )
     # The top id of a piece is its largest; the first place in the sorted list holds it.

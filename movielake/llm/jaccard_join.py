@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from movielake.llm.words import blocks, hash_words, shingles
+from movielake.llm.words import blocks, hash_words, returning_memory, shingles
 from movielake.operators.relational import fits_broadcast
 from movielake.session import new_run_dir, remove_run_dir
 
@@ -246,7 +246,7 @@ def link_similar(
     folder = new_run_dir(spark, "similar")
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    repeated = texts.select("text").mapInArrow(_repeated(width), "shingle long, n long")
+    repeated = texts.select("text").mapInArrow(returning_memory(_repeated(width)), "shingle long, n long")
     frequent = (
         repeated.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(ordered_shingles)
     ).toArrow()
@@ -255,7 +255,7 @@ def link_similar(
     frequency = frequent.column("n").to_numpy()[order]
     sets = _stored(
         texts.mapInArrow(
-            _prefixes(width, percent, shingle[order], frequency),
+            returning_memory(_prefixes(width, percent, shingle[order], frequency)),
             "doc_id long, text_hash long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>",
         ),
         folder,
@@ -379,4 +379,4 @@ def _verified(texts: DataFrame, units: DataFrame, sketches: DataFrame, pairs: Da
     first = first.select("a", F.lit(None).cast("long").alias("b"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "text")
     rows = first.unionByName(dealt.join(bodies.withColumnRenamed("unit", "b"), "b"))
     rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
-    return _stored(rows.select("a", "b", "text").mapInArrow(_similar(width, percent), "a long, b long"), folder)
+    return _stored(rows.select("a", "b", "text").mapInArrow(returning_memory(_similar(width, percent)), "a long, b long"), folder)

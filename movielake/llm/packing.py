@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from movielake.llm.words import returning_memory
 from movielake.session import cut_lineage
 
 #: Tokens of a sequence, the id put after each document, and pieces packed together.
@@ -87,7 +88,7 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAP
                 yield _record_batch(out)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    return texts.mapInArrow(returning_memory(run), "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -19,20 +19,25 @@ WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
-def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``work``, which at its end gives freed memory back to the system.
+def return_memory() -> None:
+    """Give freed memory back to the system.
 
     Python workers outlive their tasks.  Without this, each keeps the most that it ever used, and
     the workers of past stages leave less of the executor's memory to the next.
     """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work``, followed by ``return_memory``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             yield from work(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-                trim(0)
+            return_memory()
 
     return run
 

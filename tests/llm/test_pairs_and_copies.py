@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from movielake.llm import exact_dedup, fingerprint, jaccard_join
@@ -135,3 +136,35 @@ def test_empty_tables(spark):
     assert exact_dedup.deduplicate(empty).count() == 0
     assert jaccard_join.link_similar(empty).count() == 0
     assert fingerprint.compare_versions(empty).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_a_part_and_others_rarely_do(percent):
+    """Random numbers stand for the hashes of shingles."""
+    draw = np.random.default_rng(5)
+    for n in [*range(1, 40), 150, 700]:
+        base = draw.integers(0, 1 << 62, n, dtype=np.uint64)
+        common = n * percent // 100 if n * percent % 100 == 0 else n * percent // 100 + 1
+        sets = [base, base[:common], draw.integers(0, 1 << 62, n, dtype=np.uint64)]
+        sizes = np.array([len(x) for x in sets])
+        part, text = jaccard_join.set_parts(np.concatenate(sets), np.repeat(np.arange(3), sizes), sizes, percent)
+        of = [set(part[text == i]) for i in range(3)]
+        assert common == n or of[0] & of[1]
+        assert percent < 80 or not of[0] & of[2]
+
+
+def test_common_phrases_do_not_make_texts_meet(spark, monkeypatch):
+    """Invented texts of few words share many phrases, but none is nearly equal to another."""
+    compared = []
+    verified = jaccard_join._verified
+
+    def counting(texts, units, sketches, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(texts, units, sketches, pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    draw = random.Random(8)
+    phrases = [" ".join(draw.choices("abcdefghij", k=6)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(phrases, k=25))) for i in range(400)], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.link_similar(docs).collect()} == set(range(400))
+    assert sum(compared) < 400

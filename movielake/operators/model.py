@@ -20,6 +20,7 @@ from movielake.functions.columns import (
     utc_date_of_seconds,
     utc_hour_of_seconds,
 )
+from movielake.operators.relational import spread
 from movielake.schemas import MOVIES_COLUMNS, RATING_COLUMNS, RATING_TIME_COLUMNS, SEARCH_COLUMNS
 
 NO_GENRES = "(no genres listed)"
@@ -95,7 +96,7 @@ def time_parts(seconds: DataFrame, column: str = "timestamp") -> DataFrame:
 
 def distinct_seconds(ratings: DataFrame) -> DataFrame:
     """Distinct non-NULL rating timestamps."""
-    return ratings.select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
+    return spread(ratings.select("timestamp").where(F.col("timestamp").isNotNull()), "timestamp").distinct()
 
 
 def build_rating_time(ratings: DataFrame) -> DataFrame:

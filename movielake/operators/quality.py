@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movielake.functions.columns import doc_id_from_link
-from movielake.operators.model import link_targets
+from movielake.operators.model import distinct_seconds, link_targets
 from movielake.operators.ratings import title_matches
 from movielake.operators.relational import join_skew_safe
 from movielake.operators.snapshot import unreadable_release_date
@@ -193,7 +193,7 @@ def rating_time_coverage(rating: DataFrame, rating_time: DataFrame) -> DataFrame
     more than one, and whether both are zero.  One full outer join of two per-second tables and
     one aggregation."""
     fact = (
-        rating.select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
+        distinct_seconds(rating)
         .withColumn("in_fact", F.lit(True))
     )
     times = rating_time.groupBy("timestamp").agg(F.count(F.lit(1)).alias("n_time"))

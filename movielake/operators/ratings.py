@@ -22,7 +22,7 @@ from movielake.functions.columns import (
     utc_hour_of_seconds,
 )
 from movielake.operators.model import movie_genres
-from movielake.operators.relational import join_skew_safe, top_k_per_group
+from movielake.operators.relational import join_skew_safe, spread, top_k_per_group
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -274,8 +274,9 @@ def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
 
 def user_genre_profile(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Per user and catalog genre: ratings and mean rating, each rating counting once for every
-    genre of its movie.  Ratings are reduced per (user, movie) before meeting the genres."""
-    per_pair = rated(ratings).groupBy("user_id", "movie_id").agg(
+    genre of its movie.  Ratings are reduced per (user, movie) before meeting the genres.  Both
+    groupings keep to one dealing of large tables by user."""
+    per_pair = spread(rated(ratings).select("user_id", "movie_id", "rating"), "user_id").groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     genres = movie_genres(films).select("movie_id", "genre")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from movielake.operators.ratings import rated
-from movielake.operators.relational import fits_broadcast
+from movielake.operators.relational import fits_broadcast, spread
 from movielake.plans.common import publish
 from movielake.sources.sinks import is_complete
 from movielake.sources.tables import list_dir
@@ -41,12 +41,15 @@ def add_batch(spark: SparkSession, store: str, name: str, ratings: DataFrame) ->
     Users that a movie already has are looked up among the stored pairs.  When the batch's own
     pairs fit a broadcast, the stored ones are only scanned.
     """
-    pairs = rated(ratings).select(*PAIR).distinct()
+    rows = rated(ratings).select(*PAIR)
+    pairs = spread(rows, *PAIR).distinct()
     others = [n for n in _batches(spark, f"{store}/users") if n != name]
     if others:
         known = _read(spark, f"{store}/users", others).select(*PAIR)
         if fits_broadcast(pairs):
             known = known.join(F.broadcast(pairs), PAIR, "left_semi")
+        else:
+            pairs = spread(rows, *PAIR, beside=known).distinct()
         pairs = pairs.join(known, PAIR, "left_anti")
     new = publish(pairs, f"{store}/users/batch={name}").groupBy("movie_id").agg(F.count("*").alias("new_users"))
     stats = rated(ratings).groupBy("movie_id").agg(

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from movielake.operators import similarity
+from movielake.operators import similarity, text_similarity
 from movielake.operators.best import best_columns
 from movielake.streaming import retries
 
@@ -25,6 +25,12 @@ def test_best_columns_are_those_of_a_full_sort(columns, k):
     assert list(zip(*best_columns(scores, k))) == expected
 
 
+def test_documents_are_sent_to_few_blocks():
+    assert text_similarity.block_count(0) == 1
+    assert text_similarity.block_count(20_000) == 8
+    assert text_similarity.block_count(1_200_000) <= 74
+
+
 def test_a_tile_returns_only_pairs_that_can_be_best():
     rng = np.random.default_rng(1)
     ratings = rng.integers(1, 11, (80, 400)) / 2  # every user rated every movie

@@ -76,9 +76,8 @@ def _update(key: tuple, frames: Iterator[pd.DataFrame], state, bounded: bool) ->
     responses = sorted(known.items())
     start = max(0, sum(at < first for at, _ in responses) - 1)
     entries = queue_entries(responses, before, start)
-    yield pd.DataFrame([(key[0], *e, responses[-1][0]) for e in entries], columns=[c.split()[0] for c in _ENTRY.split(", ")]).astype(
-        {"answered_us": "Int64", "answer_status": "Int32"}
-    )
+    # Objects hold whole numbers and gaps as they are; typed columns take far longer to make, and there is one table for each id.
+    yield pd.DataFrame([(key[0], *e, responses[-1][0]) for e in entries], columns=[c.split()[0] for c in _ENTRY.split(", ")], dtype=object)
     done = max(0, sum(at < limit for at, _ in responses) - 1)
     if done:
         before, responses = queue_entries(responses[:done], before, done - 1)[0][2], responses[done:]

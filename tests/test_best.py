@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,3 +46,15 @@ def test_a_tile_returns_only_pairs_that_can_be_best():
         np.fill_diagonal(likeness, 0)
         best = {(min(a, b), max(a, b)) for a in range(400) for b in np.argsort(-likeness[a])[:3]}
         assert best <= set(zip(found["a"], found["b"]))
+
+
+def test_the_queue_takes_little_time_for_each_id():
+    started = time.process_time()
+    for i in range(1500):
+        kept = []
+        state = SimpleNamespace(exists=False, update=kept.append)
+        arrived = pd.DataFrame({"us": [5, 9], "http_status": [500, 200]})
+        (entries,) = retries._update((i,), iter([arrived]), state, False)
+        assert entries.to_numpy().tolist() == [[i, 5, 500, 1, 9, 200, False, 9], [i, 9, 200, 0, None, None, False, 9]]
+        assert kept == [([5, 9], [500, 200], 0)]
+    assert time.process_time() - started < 5

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from movielake.llm import katz, language_id, licenses, packing, quality, queries, source_mix, warc
+from movielake.session import freeing_shuffles, shared_dir
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -286,3 +288,20 @@ def test_pipeline_stages(spark, scratch):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, data_dir("odd")).count() == 0
+
+
+def test_ngram_counts_leave_no_files(spark, scratch):
+    spark.createDataFrame([(i, f"a b c {i % 7} d e") for i in range(200)], "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    with freeing_shuffles(spark):
+        spark.read.parquet(f"{scratch}/docs").repartition("text").write.parquet(f"{scratch}/dealt")
+    for _ in range(50):  # files go in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    katz.score_texts(spark.read.parquet(f"{scratch}/docs"), F.col("doc_id") % 5 == 1)
+    for job in ("word_ngrams", "word_ngram_counts"):
+        assert not os.listdir(f"{shared_dir(spark).removeprefix('file:')}/movielake/{job}")

@@ -166,9 +166,18 @@ def test_rare_language_has_a_limit_of_its_own(spark):
     rare = [(5000 + i, text("żółw gęś źdźbło ćma łąka świt ręka kość dąb miś", 60 if i % 4 else 6), "pl", "s") for i in range(150)]
     docs = spark.createDataFrame(common + rare, DOCS)
     labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
-    scored = quality.score_documents(docs, labels, training_docs=60).where("lang = 'pl'").collect()
+    scored = quality.score_documents(docs, labels).where("lang = 'pl'").collect()
     assert np.mean([r.accepted for r in scored]) > 0.97
-    assert quality.training_shares([1000, 10, 0], 105) == pytest.approx([0.1, 0.5, 0])
+
+
+def test_all_trusted_documents_train_the_models(spark, monkeypatch):
+    rows = [(i, f"text {i}", "pl" if i % 50 == 0 else "en", "s") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    seen, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda trusted: seen.append(trusted.select("doc_id")) or train(trusted))
+    quality.score_documents(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    first, second = ({r.doc_id for r in ids.collect()} for ids in seen)
+    assert not first & second and first | second == set(range(12_000))
 
 
 def test_archives_round_trip_and_salvage(spark, scratch):

@@ -168,3 +168,34 @@ def test_common_phrases_do_not_make_texts_meet(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(draw.choices(phrases, k=25))) for i in range(400)], "doc_id long, text string")
     assert {r.component_id for r in jaccard_join.link_similar(docs).collect()} == set(range(400))
     assert sum(compared) < 400
+
+
+def test_near_copies_of_one_text_are_not_listed_in_pairs(spark, monkeypatch):
+    """Made-up copies with 1 to 20 changed words: some link with many others, some with none."""
+    compared = []
+    verified = jaccard_join._verified
+
+    def counting(texts, units, sketches, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(texts, units, sketches, pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "PAIRS_OF_TASK", 60)
+    draw = random.Random(4)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(500):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randrange(1, 21)):
+            words[at] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = [shingle_set(text, 1) for _, text in rows]
+    label = list(range(500))
+    for b in range(500):
+        for a in range(b):
+            shared = len(sets[a] & sets[b])
+            if label[a] != label[b] and 100 * shared >= 90 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    got = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label)) and len(set(label)) > 20
+    assert sum(compared) < 30 * len(rows)  # all pairs would be 249 for each

@@ -180,6 +180,17 @@ def test_all_trusted_documents_train_the_models(spark, monkeypatch):
     assert not first & second and first | second == set(range(12_000))
 
 
+def test_one_python_function_scores_both_halves(spark):
+    """Each further one runs in more Python workers, which share an executor's memory."""
+    rows = [(i, f"the cat sat on mat {i}", "en", "s") for i in range(200)] + [(None, "the mat", "en", "s"), (900, None, "en", "s")]
+    docs = spark.createDataFrame(rows, DOCS)
+    scored = quality.score_documents(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython", plan)) == 1
+    got = {r.doc_id: r.perplexity for r in scored.collect()}
+    assert got.pop(900) is None and len(got) == 201 and all(1 < p < 3 for p in got.values())
+
+
 def test_archives_round_trip_and_salvage(spark, scratch):
     rows = [(1, "u1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\n3", None), (4, "u4", ""), (None, "u5", "x")]
     records = warc.archive_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
